@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyfold.session import small_frame
 
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -54,3 +60,26 @@ def rows_by(result: DataFrame, *keys: str) -> dict:
     found = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
     assert len(found) == len(rows)
     return found
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A test's own rows, dealt over several partitions."""
+    return small_frame(spark, rows, schema).repartition(3)
+
+
+def query(data_dir: str | Path, statement: str) -> pd.DataFrame:
+    with duck(data_dir) as connection:
+        return connection.sql(statement).df()
+
+
+def read_csv_parts(folder: str | Path) -> pd.DataFrame:
+    """A folder of CSV files with headers, read in name order without Spark."""
+    parts = [pd.read_csv(path, float_precision="round_trip") for path in sorted(Path(folder).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
