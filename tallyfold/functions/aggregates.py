@@ -16,6 +16,8 @@ from tallyfold.functions.scalars import finite, ratio
 
 VALUE = "value"
 RECENCY = "recency"
+# Up to here ``recency`` counts rows exactly. Further back in a very long history it only keeps their order.
+EXACT_RECENCY = 32
 
 
 def _zero_if_constant(spread: Column, value: Column) -> Column:
@@ -69,9 +71,15 @@ def last_over_first(last_fill: float, first_fill: float) -> Column:
     return ratio(last, F.coalesce(statistic("first"), F.lit(first_fill)), near_zero=0.0)
 
 
+def _recency_up_to(rows: int) -> Column:
+    if not 1 <= rows <= EXACT_RECENCY:
+        raise ValueError(f"recent features reach back 1 to {EXACT_RECENCY} rows, not {rows}; use a series instead")
+    return F.col(RECENCY)
+
+
 def on_latest_row(recency: int = 1) -> Column:
     """The value on the n-th latest row, null or not."""
-    return F.max(F.when(F.col(RECENCY) == recency, F.col(VALUE)))
+    return F.max(F.when(_recency_up_to(recency) == recency, F.col(VALUE)))
 
 
 def recent_diff(interval: int = 1) -> Column:
@@ -81,5 +89,5 @@ def recent_diff(interval: int = 1) -> Column:
 
 def recent_mean(rows: int) -> Column:
     """The mean over the latest rows; null unless all of them exist and hold a value."""
-    recent = F.when(F.col(RECENCY) <= rows, F.col(VALUE))
+    recent = F.when(_recency_up_to(rows) <= rows, F.col(VALUE))
     return F.when(F.count(recent) == rows, F.sum(recent) / rows)

@@ -7,8 +7,9 @@ vector that may hold nulls. Everything here finds a feature by name, be it a pla
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from itertools import groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,9 @@ class Member(NamedTuple):
 
 def as_block(values: Column, column: str, names: Sequence[str], types: Sequence[str] | None = None) -> Column:
     """Name the elements of an array. ``types`` are the SQL types they get as plain columns."""
-    return values.alias(column, metadata={"members": list(names), "types": list(types or ["double"] * len(names))})
+    if len(set(names)) < len(names):
+        raise ValueError(f"the features of {column} must have different names")
+    return values.alias(column, metadata={"members": json.dumps(dict(zip(names, types or repeat("double"))))})
 
 
 def members(rows: DataFrame) -> dict[str, Member]:
@@ -42,7 +45,7 @@ def members(rows: DataFrame) -> dict[str, Member]:
     found = {}
     for field in rows.schema:
         if "members" in field.metadata:
-            for index, (name, kind) in enumerate(zip(field.metadata["members"], field.metadata["types"])):
+            for index, (name, kind) in enumerate(json.loads(field.metadata["members"]).items()):
                 found[name] = Member(field.name, index, kind)
         else:
             found[field.name] = Member(None, 0, field.dataType.simpleString())
@@ -85,16 +88,16 @@ def to_columns(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame
     return rows.selectExpr(*map(column, places if names is None else names))
 
 
-def explode_cells(rows: DataFrame, values: Column, keep: Sequence[str | Column] = ()) -> DataFrame:
+def explode_cells(rows: DataFrame, values: Column, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of a non-empty array: its ``slot`` and its ``value``, null unless finite.
 
     The outer form stops the optimizer from adding an emptiness filter that would compute the array twice.
     """
-    cells = rows.select(*keep, F.posexplode_outer(values).alias(SLOT, VALUE))
+    cells = rows.select(*keep, values.alias("_values")).select(*keep, F.posexplode_outer("_values").alias(SLOT, VALUE))
     return cells.withColumn(VALUE, F.expr(sql.finite(VALUE)))
 
 
-def to_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str | Column] = ()) -> DataFrame:
+def to_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per named feature: its ``slot`` in ``names`` and its ``value``, null unless finite."""
     cells = explode_cells(rows, gather(rows, names), keep)
     return cells if names else cells.limit(0)

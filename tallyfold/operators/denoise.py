@@ -112,7 +112,8 @@ def bad_cells(
 
     measures = Roles.of(rows.schema, panel=panel).measures
     found = F.expr(f"array({', '.join(problem_of(rows.schema[name]) for name in measures)})")
-    cells = rows.select(panel.sequence, F.posexplode(found).alias(SLOT, "problem")).where("problem is not null")
+    flawed = rows.where(F.array_max(found).isNotNull())
+    cells = flawed.select(panel.sequence, F.posexplode(found).alias(SLOT, "problem")).where("problem is not null")
     return name_slots(cells, measures).withColumn("problem", F.expr(f"{sql.array_of(problems, 'string')}[problem]"))
 
 

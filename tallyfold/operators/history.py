@@ -2,7 +2,7 @@
 
 Ordinary histories are shuffled once, as whole rows; numbering, unpivoting and aggregating all follow in that stage,
 so the cost does not depend on how the input is clustered. A history too long for one task, such as that of a
-pooled account, is numbered by a distributed sort and reduced where its rows lie.
+pooled account, is not shuffled at all: it is reduced where its rows lie, and only partial results travel.
 
 Measures are unpivoted to cells rather than aggregated side by side. The plan then holds a handful of aggregates
 that compile to one small loop, whether there are five measures or five hundred.
@@ -15,10 +15,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.aggregates import RECENCY, statistic_of
+from tallyfold.functions.aggregates import EXACT_RECENCY, RECENCY, statistic_of
 from tallyfold.functions.blocks import SLOT, explode_cells, gather, name_slots
-from tallyfold.operators.joins import hot_keys, split_on_keys
-from tallyfold.operators.ordering import row_numbers, top_rows
+from tallyfold.operators.joins import hot_keys, join_lookup, split_on_keys
+from tallyfold.operators.ordering import top_rows
 from tallyfold.panel import STATEMENTS, Panel
 
 Step = Callable[[DataFrame], DataFrame]
@@ -33,6 +33,21 @@ def by_history_length(rows: DataFrame, ordinary: Step, long: Step, panel: Panel
     return ordinary(ordinary_rows.repartition(panel.key)).unionByName(long(long_rows))
 
 
+def _with_sparse_recency(rows: DataFrame, panel: Panel) -> DataFrame:
+    """Add a ``recency`` that is exact on the latest rows and has gaps before them, without moving any measure.
+
+    Date and sequence number are packed into one number, which is a decimal only if a bigint cannot hold it.
+    """
+    day, number = F.unix_date(panel.time), F.col(panel.sequence)
+    first_day, last_day, lowest, highest = rows.agg(F.min(day), F.max(day), F.min(number), F.max(number)).first()
+    per_day = highest - lowest + 1
+    kind = "bigint" if (last_day - first_day + 1) * per_day < 2**62 else "decimal(20, 0)"
+    age = (last_day - day) * F.lit(str(per_day)).cast(kind) + (highest - number.cast(kind))
+    latest = latest_rows(rows.select(*panel.identity), EXACT_RECENCY, panel).select(panel.sequence, RECENCY)
+    marked = join_lookup(rows, latest, [panel.sequence], "left")
+    return marked.withColumn(RECENCY, F.coalesce(RECENCY, age + EXACT_RECENCY + 1))
+
+
 def reduce_cells(rows: DataFrame, measures: Sequence[str], reduce: Step, panel: Panel = STATEMENTS) -> DataFrame:
     """Hand ``reduce`` the cells (key, ``recency``, ``slot``, ``value``) of whole histories, to be grouped by key."""
 
@@ -43,7 +58,7 @@ def reduce_cells(rows: DataFrame, measures: Sequence[str], reduce: Step, panel:
     return by_history_length(
         rows.select(*panel.identity, gather(rows, measures).alias("_values")),
         ordinary=lambda part: reduce_numbered(part.withColumn(RECENCY, recency)),
-        long=lambda part: reduce_numbered(row_numbers(part, [panel.key], panel.latest_first, RECENCY)),
+        long=lambda part: reduce_numbered(_with_sparse_recency(part, panel)),
         panel=panel,
     )
 

@@ -11,6 +11,7 @@ from tallyfold.functions import sql
 from tallyfold.functions.scalars import days_between
 from tallyfold.operators.columns import null_non_finite
 from tallyfold.operators.history import by_history_length
+from tallyfold.operators.joins import join_evenly
 from tallyfold.operators.ordering import row_numbers
 from tallyfold.panel import STATEMENTS, Panel
 from tallyfold.session import HOT_KEY_ROWS, setting
@@ -35,8 +36,9 @@ def over_history(
     def in_chunks(part: DataFrame) -> DataFrame:
         own_chunk = F.expr(f"_place div {chunk_rows}")
         last_borrower = F.expr(f"(_place + {lookback}) div {chunk_rows}")
+        places = row_numbers(part.select(*panel.identity), [panel.key], panel.oldest_first, "_place")
         return (
-            row_numbers(part, [panel.key], panel.oldest_first, "_place")
+            join_evenly(part, places.select(panel.sequence, "_place"), panel.sequence)
             .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_borrower)))
             .withColumns(dict(columns(Window.partitionBy(panel.key, "_chunk").orderBy("_place"))))
             .where(F.col("_chunk") == own_chunk)

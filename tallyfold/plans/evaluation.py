@@ -14,6 +14,7 @@ from tallyfold.operators.blending import blend
 from tallyfold.operators.symmetric_trees import SymmetricEnsemble
 from tallyfold.panel import FOLD, PREDICTION
 from tallyfold.plans.inputs import KEY, LABEL, baseline_folds, for_customers
+from tallyfold.session import materialize
 from tallyfold.sources.tables import Tables
 
 RUN = ["run_name"]
@@ -71,7 +72,7 @@ def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each saved fold model's validation score tree by tree, and mark the earliest best place to cut it."""
     tables = Tables(spark, data_dir)
     ensemble = SymmetricEnsemble.load(tables["saved_trees"])
-    customers = for_customers(ensemble.features(tables.prepared()), baseline_folds(tables))
+    customers = materialize(for_customers(ensemble.features(tables.prepared()), baseline_folds(tables)))
     stage = [FOLD, "tree_no"]
     scores = metrics.rank_scores(ensemble.staged_margins(customers, [KEY, LABEL]), stage)
     trace = tables["saved_trees"].select(*stage).distinct().join(scores.select(*stage, "score"), stage, "left")

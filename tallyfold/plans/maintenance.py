@@ -53,7 +53,7 @@ def refresh_features(spark: SparkSession, data_dir: str, output_dir: str | None
         stats = measure_stats(statements, tables.roles_of("test").continuous, aggregates)
         return stats.withColumn("refreshed", F.lit(refreshed))
 
-    table = KeyedTable(spark, f"{path}/features", [KEY, "measure"])
+    table = KeyedTable(spark, f"{path}/features", [KEY])
     if not table.exists():
         table.replace(features(tables.raw("test"), refreshed=False))
     lines = accepted(store_feed(tables, f"{path}/feed"))

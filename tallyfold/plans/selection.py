@@ -109,7 +109,7 @@ def drop_list_ablation(
     variants = {"all": feature_names(rows), "dropped": pick_columns(rows, FEATURE_PREFIX, without=omitted)}
 
     def out_of_fold(inputs: list[str]) -> DataFrame:
-        learner = Pipeline(stages=[Vectorizer(inputs), BoostedTrees(settings, seed)])
+        learner = Pipeline(stages=[Vectorizer(inputs), BoostedTrees(settings, seed, cache_input=True)])
         return cross_validate(rows, learner, range(folds)).out_of_fold(rows)
 
     held_out = concurrently(spark, out_of_fold, variants.values())

@@ -50,9 +50,7 @@ def stream_entity_stats(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep every customer's summary features current. A late statement never displaces a newer latest value."""
     tables, path = Tables(spark, data_dir), output_folder(spark, output_dir, "feature_stream")
     measures = tables.roles_of("test").continuous
-    return _keep_current(
-        tables, path, [KEY, "measure"], lambda stream: running_measure_stats(stream, measures, CURRENT_FEATURES)
-    )
+    return _keep_current(tables, path, [KEY], lambda stream: running_measure_stats(stream, measures, CURRENT_FEATURES))
 
 
 def stream_statement_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,7 +68,7 @@ def stream_nulls_by_month(spark: SparkSession, data_dir: str, output_dir: str |
     def watch(stream: DataFrame) -> DataFrame:
         return monthly_null_profile(stream, measures).withColumn("alert", alert)
 
-    return _keep_current(tables, path, ["year_month", "measure"], watch)
+    return _keep_current(tables, path, ["year_month"], watch)
 
 
 def stream_score_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

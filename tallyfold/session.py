@@ -31,6 +31,7 @@ _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -95,8 +96,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
+) -> list[Result]:
     """Submit the Spark jobs of independent items side by side, and return the results in order."""
-    with ThreadPoolExecutor(setting(spark, CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(at_once or setting(spark, CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import join_lookup, stack
-from tallyfold.operators.ordering import newest_rows
 from tallyfold.sources.folders import Folder
 
 
 class KeyedTable:
-    """One row per key, kept as a published snapshot followed by published sets of changes.
+    """Rows under keys that are never null, kept as a published snapshot followed by published sets of changes.
 
     An upsert writes only the changed rows, and repeating it changes nothing, so a stopped job can simply run again.
     After ``max_change_sets`` upserts the changes are folded into a new snapshot, which keeps reading cheap.
@@ -33,13 +32,13 @@ class KeyedTable:
         self._publish(rows, "snapshot")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add ``rows``, which have one row per key, in place of any stored rows with their keys."""
+        """Add ``rows`` in place of all stored rows with their keys."""
         self._publish(rows, "changes" if self.exists() else "snapshot")
         if len(self._live_parts()) > self._max_change_sets:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The current rows. The snapshot is not shuffled as long as the changed keys are few enough to broadcast."""
+        """The current rows. They are not shuffled as long as the changed keys are few enough to broadcast."""
         snapshot_path, *change_paths = self._live_parts()
         snapshot = self._spark.read.parquet(snapshot_path)
         if not change_paths:
@@ -48,10 +47,9 @@ class KeyedTable:
             self._spark.read.schema(snapshot.schema).parquet(path).withColumn("_version", F.lit(version))
             for version, path in enumerate(change_paths)
         )
-        if len(change_paths) > 1:
-            changes = newest_rows(changes, self._keys, "_version")
-        untouched = join_lookup(snapshot, changes.select(*self._keys), self._keys, "left_anti")
-        return changes.drop("_version").unionByName(untouched)
+        newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        versions = join_lookup(stack([snapshot, changes]), newest, self._keys, "left")
+        return versions.where(F.col("_version").eqNullSafe(F.col("_newest"))).select(*snapshot.columns)
 
     def _publish(self, rows: DataFrame, kind: str) -> None:
         with self._folder.publishing() as staging:

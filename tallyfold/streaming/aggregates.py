@@ -1,7 +1,7 @@
 """Streaming aggregations of statements whose results depend on neither batching nor arrival order.
 
-A statement may come months late and must still count, so there are no watermarks. The state is one small row per
-customer, measure or month, and batches are pre-aggregated, so a pooled account costs no more state than any other.
+A statement may come months late and must still count, so there are no watermarks. The state is a few small rows per
+customer or month, and batches are pre-aggregated, so a pooled account costs no more state than any other.
 """
 
 from __future__ import annotations
@@ -11,12 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.aggregates import VALUE, statistic_of
-from tallyfold.functions.blocks import SLOT, name_slots, to_cells
+from tallyfold.functions.aggregates import statistic_of
+from tallyfold.functions.blocks import SLOT, gather, name_slots
+from tallyfold.functions.scalars import finite
 from tallyfold.operators.cadence import deviation_from_sums
 from tallyfold.operators.features import group_feature
 from tallyfold.panel import STATEMENTS, Panel
 
+# Every state row costs a store lookup per batch, so measures share rows, as many as still compile to one loop.
+_MEASURES_PER_STATE_ROW = 9
+
 
 def history_position(panel: Panel = STATEMENTS) -> Column:
     """One number that orders rows by date and then by any 64-bit sequence number.
@@ -30,10 +34,21 @@ def running_measure_stats(
     statements: DataFrame, measures: Sequence[str], statistics: Mapping[str, str], panel: Panel = STATEMENTS
 ) -> DataFrame:
     """Per entity and ``measure``, a column for each named statistic of the statements so far."""
-    placed = statements.withColumn("_position", history_position(panel))
-    cells = to_cells(placed, measures, [panel.key, "_position"])
-    named = [statistic_of(name, F.col(VALUE), F.col("_position")).alias(column) for column, name in statistics.items()]
-    return name_slots(cells.groupBy(panel.key, SLOT).agg(*named), measures)
+    lanes = range(min(len(measures), _MEASURES_PER_STATE_ROW))
+    first_slots = F.sequence(F.lit(0), F.lit(len(measures) - 1), F.lit(len(lanes)))
+    bundles = (
+        statements.withColumns({"_position": history_position(panel), "_all": gather(statements, measures)})
+        .withColumn(SLOT, F.explode(first_slots))
+        .withColumns({f"_lane_{lane}": finite(F.get("_all", F.col(SLOT) + lane)) for lane in lanes})
+    )
+
+    def lane_stats(lane: int) -> Column:
+        value, position = F.col(f"_lane_{lane}"), F.col("_position")
+        named = [statistic_of(name, value, position).alias(column) for column, name in statistics.items()]
+        return F.struct((F.col(SLOT) + lane).alias(SLOT), *named)
+
+    state = bundles.groupBy(panel.key, SLOT).agg(F.array(*map(lane_stats, lanes)).alias("_stats"))
+    return name_slots(state.select(panel.key, F.inline_outer("_stats")).where(F.col(SLOT) < len(measures)), measures)
 
 
 def running_features(

@@ -18,16 +18,15 @@ def watch_folder(spark: SparkSession, path: str, schema: str | StructType, files
 def replay(spark: SparkSession, path: str, work_dir: str, batches: int = 3) -> DataFrame:
     """Stream a Parquet table in about so many batches.
 
-    A table of many files is read in place. One with too few is first dealt into files under ``work_dir``, once, so
-    that a resumed stream finds the same files again.
+    A table of many files is read in place. One with too few is first cut, in its stored order, into files under
+    ``work_dir``. That is done once, so a resumed stream finds the same files again.
     """
     table = spark.read.parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        dealt = Folder(spark, work_dir)
-        files = max(batches, table.rdd.getNumPartitions())
-        if not dealt.is_published():
-            with dealt.publishing() as staging:
-                table.repartition(files).write.parquet(staging.path)
-        path = dealt.latest().path
-    return watch_folder(spark, path, table.schema, math.ceil(files / batches))
+    if len(table.inputFiles()) < batches:
+        pieces = Folder(spark, work_dir)
+        if not pieces.is_published():
+            with pieces.publishing() as staging:
+                table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(staging.path)
+        path = pieces.latest().path
+        table = spark.read.schema(table.schema).parquet(path)
+    return watch_folder(spark, path, table.schema, max(1, len(table.inputFiles()) // batches))

@@ -4,6 +4,7 @@ import shutil
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyfold.cli import main
 from tallyfold.operators.narrowing import widen
@@ -109,7 +110,7 @@ def test_blend_goes_by_key_and_reports_what_it_cannot_blend(spark, tmp_path):
     assert list(read_csv_parts(tmp_path / "out/v000001/blend.csv").customer_id) == ["conflict", "gap", "ok"]
     problems = sorted(read_csv_parts(tmp_path / "out/v000001/problems.csv").itertuples(index=False))
     assert problems == [("conflict", "a.csv", "conflicting"), ("gap", "deep/b.csv", "absent")]
-    with pytest.raises(FileNotFoundError, match="b.csv"):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND.*b.csv"):
         blend({"b.csv": 1.0})
 
 

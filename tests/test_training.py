@@ -139,7 +139,7 @@ def test_seed_ensemble(spark, data_dir, tmp_path):
 
 
 def test_training_table(spark, awkward_dir):
-    table = training.build_training_table(spark, awkward_dir).toArrow().to_pandas().set_index("customer_id").sort_index()
+    table = training.build_training_table(spark, awkward_dir).toPandas().set_index("customer_id").sort_index()
     history = query(awkward_dir, feature_tables_sql.TRAINING_FEATURES)
     history = history.pivot(index="customer_id", columns="feature", values="feature_value")
     np.testing.assert_allclose(table[history.columns].astype(float), history, rtol=1e-9, atol=1e-9)
