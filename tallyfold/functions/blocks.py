@@ -103,6 +103,11 @@ def to_cells(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) ->
     return cells if names else cells.limit(0)
 
 
+def in_slot_order(column: str) -> Column:
+    """The aggregate that gathers an entity's cells into an array again, which has one element per slot."""
+    return F.sort_array(F.collect_list(F.struct(SLOT, column)))[column]
+
+
 def at_slot(values: Sequence[str | float | None], element_type: str = "string") -> Column:
     """The constant that belongs to a cell's slot, such as the name of its measure."""
     return F.expr(f"{sql.array_of(values, element_type)}[{SLOT}]")

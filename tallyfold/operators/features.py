@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions import aggregates
-from tallyfold.functions.blocks import SLOT, as_block, gather, members
+from tallyfold.functions.blocks import SLOT, as_block, gather, in_slot_order, members
 from tallyfold.operators.cadence import GAP_STATISTICS, cadence
 from tallyfold.operators.history import reduce_cells
 from tallyfold.operators.joins import join_evenly
 from tallyfold.operators.missing import missing_counts, varying_measures
+from tallyfold.operators.quantiles import history_quantiles
 from tallyfold.operators.stages import Fitted, Stage
 from tallyfold.panel import STATEMENTS, Panel, Roles
 
@@ -92,8 +93,7 @@ def measure_features(rows: DataFrame, features: Sequence[MeasureFeature], panel:
 
     def one_row_per_entity(cells: DataFrame) -> DataFrame:
         per_measure = cells.groupBy(panel.key, SLOT).agg(values.alias("_values"))
-        in_slot_order = F.sort_array(F.collect_list(F.struct(SLOT, "_values")))["_values"]
-        return per_measure.groupBy(panel.key).agg(F.flatten(in_slot_order).alias(FEATURES))
+        return per_measure.groupBy(panel.key).agg(F.flatten(in_slot_order("_values")).alias(FEATURES))
 
     grid = [(measure, feature) for measure in measures for feature in features]
     table = reduce_cells(rows, measures, one_row_per_entity, panel).select(
@@ -107,6 +107,14 @@ def measure_features(rows: DataFrame, features: Sequence[MeasureFeature], panel:
     return table.select(panel.key, as_block(gather(table, list(types)), FEATURES, list(types), list(types.values())))
 
 
+def order_features(rows: DataFrame, measures: Sequence[str], panel: Panel = STATEMENTS) -> DataFrame:
+    """One row per entity with a block of the two statistics that need sorted values, ``median`` and ``nunique``."""
+    per_measure = history_quantiles(rows, measures, {"median": 0.5}, panel)
+    entities = per_measure.withColumn("_values", F.array("median", "n_distinct")).groupBy(panel.key)
+    names = [group_feature(statistic, measure) for measure in measures for statistic in ("median", "nunique")]
+    return entities.agg(as_block(F.flatten(in_slot_order("_values")), "order_features", names))
+
+
 def cadence_features(
     rows: DataFrame, windows: Sequence[int] = (2, 3, 4), recent: Sequence[int] = (1, 2, 3), panel: Panel = STATEMENTS
 ) -> DataFrame:

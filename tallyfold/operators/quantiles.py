@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions import sql
 from tallyfold.functions.aggregates import VALUE
-from tallyfold.functions.blocks import SLOT, explode_cells, gather, name_slots
+from tallyfold.functions.blocks import SLOT, explode_cells, gather
 from tallyfold.operators.history import by_history_length
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.ordering import running_totals
@@ -80,7 +80,7 @@ def exact_quantiles(cells: DataFrame, groups: Sequence[str], shares: Mapping[str
 def history_quantiles(
     rows: DataFrame, measures: Sequence[str], shares: Mapping[str, float], panel: Panel = STATEMENTS
 ) -> DataFrame:
-    """One row per entity and ``measure`` with the named quantiles and ``n_distinct``, missing values skipped."""
+    """Per entity and ``slot`` in ``measures``, the named quantiles and ``n_distinct``, missing values skipped."""
 
     def sorted_in_place(part: DataFrame) -> DataFrame:
         histories = part.groupBy(panel.key).agg(F.collect_list("_values").alias("_rows"))
@@ -105,4 +105,4 @@ def history_quantiles(
         return _quantiles_of_counts(_value_counts(cells, groups), groups, shares)
 
     packed = rows.select(panel.key, gather(rows, measures).alias("_values"))
-    return name_slots(by_history_length(packed, sorted_in_place, sorted_across_tasks, panel), measures)
+    return by_history_length(packed, sorted_in_place, sorted_across_tasks, panel)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.aggregates import VALUE
 from tallyfold.functions.blocks import feature_names, name_slots, to_cells, to_columns
-from tallyfold.operators.features import HistoryFeaturesModel
+from tallyfold.operators.custom import assemble
+from tallyfold.operators.features import (
+    SUMMARY_STATISTICS,
+    HistoryFeaturesModel,
+    cadence_features,
+    group_statistics,
+    last_comparisons,
+    measure_features,
+    order_features,
+)
 from tallyfold.plans.inputs import KEY, fit_history_features, for_customers
 from tallyfold.session import output_folder
 from tallyfold.sources.folders import Folder
@@ -16,6 +25,19 @@ from tallyfold.sources.models import save_model
 from tallyfold.sources.tables import Tables
 
 
+def assemble_features(
+    spark: SparkSession, data_dir: str, measures: Sequence[str] = ("b_1", "d_39", "p_2")
+) -> DataFrame:
+    """A compact table to explore: how each customer's latest values compare with their past, and their rhythm."""
+    compared = [*group_statistics(measures, SUMMARY_STATISTICS), *last_comparisons(measures, ["mean"])]
+    transformers = [
+        lambda statements, _: measure_features(statements, compared),
+        lambda statements, _: order_features(statements, measures),
+        lambda statements, _: cadence_features(statements, windows=(), recent=()),
+    ]
+    return to_columns(assemble(Tables(spark, data_dir).prepared(), transformers, "fit"))
+
+
 def _publish_features(features: DataFrame, model: HistoryFeaturesModel, path: str) -> DataFrame:
     """Publish the wide ``table``, its ``feature_names.txt`` and the ``model``; return the table in long form."""
     spark, names = features.sparkSession, feature_names(features)

@@ -44,6 +44,24 @@ def _history_features(split: str) -> str:
     """
 
 
+_COMPACT_COLUMNS = """
+    {m}.max_value AS fe_group_max_key_ID_{m}, {m}.min_value AS fe_group_min_key_ID_{m},
+    {m}.std_value AS fe_group_std_key_ID_{m}, {m}.mean_value AS fe_group_mean_key_ID_{m},
+    {m}.latest AS fe_group_last_key_ID_{m}, {m}.latest - {m}.mean_value AS fe_group_key_ID_lastmean_sub_{m},
+    CASE WHEN abs({m}.mean_value) > 1e-12 THEN {m}.latest / {m}.mean_value END AS fe_group_key_ID_lastmean_div_{m}"""
+_ORDER_COLUMNS = """
+    list_median({m}.recent) AS fe_group_median_key_ID_{m}, list_unique({m}.recent) AS fe_group_nunique_key_ID_{m}"""
+_COMPACT_MEASURES = ("b_1", "d_39", "p_2")
+
+COMPACT_FEATURES = f"""
+WITH stats AS (SELECT * FROM {PREPARED_STATS} WHERE split = 'train')
+SELECT customer_id, {each(_COMPACT_COLUMNS, _COMPACT_MEASURES)}, {each(_ORDER_COLUMNS, _COMPACT_MEASURES)},
+       n_dates AS fe_transaction_num, full_history AS fe_is_transaction_num_over_13,
+       {each("gap_{m} AS fe_transaction_days_{m}", _SPREAD)}
+FROM ({cadence("train_statements")})
+{each("JOIN (SELECT * FROM stats WHERE measure = '{m}') {m} USING (customer_id)", _COMPACT_MEASURES, " ")}
+"""
+
 TRAINING_FEATURES = f"SELECT * FROM ({_history_features('train')}) SEMI JOIN {LABELS} USING (customer_id)"
 
 SCORING_FEATURES = _history_features("test")

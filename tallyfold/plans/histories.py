@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions import aggregates
+from tallyfold.functions.blocks import name_slots
 from tallyfold.functions.scalars import finite
 from tallyfold.operators.cadence import GAP_STATISTICS, cadence
 from tallyfold.operators.columns import null_non_finite
@@ -41,7 +42,8 @@ def entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's exact median, upper quartile and number of distinct values of every continuous measure."""
     tables = Tables(spark, data_dir)
-    return history_quantiles(tables.raw(), tables.roles.continuous, {"p50": 0.5, "p75": 0.75})
+    measures = tables.roles.continuous
+    return name_slots(history_quantiles(tables.raw(), measures, {"p50": 0.5, "p75": 0.75}), measures)
 
 
 def entity_last_category(spark: SparkSession, data_dir: str) -> DataFrame:

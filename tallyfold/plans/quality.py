@@ -44,6 +44,12 @@ def null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.null_drift(tables.raw("train"), tables.raw("test"), tables.roles.measures)
 
 
+def nulls_after_denoising(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the gaps that the features will see. Coded measures have none, since a missing value became code -1."""
+    tables = Tables(spark, data_dir)
+    return tables.per_split(lambda split: missing.null_profile(tables.prepared(split), tables.roles.measures))
+
+
 def nulls_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count missing values per month, to see when a source started or stopped filling a measure."""
     tables = Tables(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of :mod:`tallyfold.plans.quality`, stated in DuckDB SQL."""
 
-from tallyfold.plans.inputs_sql import BOTH_SPLITS, CONTINUOUS, NUMERIC, each, missing_cells, raw_cells
+from tallyfold.plans.inputs_sql import BOTH_SPLITS, CONTINUOUS, NUMERIC, each, missing_cells, prepared_cells, raw_cells
 from tallyfold.statements import FEED_MEASURES
 
 STATEMENT_KEY_AUDIT = f"""
@@ -59,6 +59,11 @@ SELECT measure, count(*) FILTER (missing AND split = 'train') AS train_missing,
 FROM {missing_cells(BOTH_SPLITS)} GROUP BY measure
 """
 
+NULLS_AFTER_DENOISING = f"""
+SELECT split, measure, count(*) AS n_rows, count(*) - count(x) AS n_missing
+FROM {prepared_cells(BOTH_SPLITS)} GROUP BY ALL
+"""
+
 NULLS_BY_MONTH = f"""
 SELECT split, strftime(s_2, '%Y%m') AS year_month, measure, count(*) AS n_rows, count(*) FILTER (missing) AS n_missing
 FROM {missing_cells(BOTH_SPLITS)} GROUP BY ALL

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions import sql
+from tallyfold.operators.columns import null_non_finite
 from tallyfold.panel import STATEMENTS
-from tallyfold.statements import FEED_MEASURES, TEXT_CODES
+from tallyfold.statements import FEED_MEASURES, TEXT_CODES, statement_schema
 
 FEED_SCHEMA = "line_id bigint, file_name string, received_at timestamp, csv_line string"
 QUARANTINE_COLUMNS = ("line_id", "file_name", "csv_line", "status")
@@ -62,16 +63,11 @@ def parse_feed(feed: DataFrame, measures: Sequence[str] = FEED_MEASURES) -> Data
     judged = _split_once(feed).withColumn("status", status)
     judged = judged.withColumns({"_fields": F.when(ok, fields), "csv_line": F.when(~ok, line)})
 
-    def typed(index: int, name: str) -> str:
-        text = f"nullif(_fields[{index}], '')"
-        return f"{text if name in TEXT_CODES else sql.finite(f'double({text})')} as {sql.quoted(name)}"
-
-    return judged.selectExpr(
-        *QUARANTINE_COLUMNS,
-        f"_fields[0] as {STATEMENTS.key}",
-        f"date(_fields[1]) as {STATEMENTS.time}",
-        *(typed(index, name) for index, name in enumerate(measures, start=2)),
-    )
+    typed = [
+        f"cast(nullif(_fields[{index}], '') as {field.dataType.simpleString()}) as {sql.quoted(field.name)}"
+        for index, field in enumerate(statement_schema([STATEMENTS.key, STATEMENTS.time, *measures]))
+    ]
+    return null_non_finite(judged.selectExpr(*QUARANTINE_COLUMNS, *typed))
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,9 +28,18 @@ def upsert_into(
     return writer.foreachBatch(lambda batch, _: table.upsert(finish(batch)))
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["line_id"], return_index=True)[1])
+
+
 def prepared_lines(feed: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Parse and denoise feed lines, each once. A line may come again however late, so all line ids stay in state."""
-    return with_outcome(denoise(parse_feed(feed), rules))
+    """Parse and denoise feed lines, each once. A line may come again however late, so all line ids stay in state.
+
+    Streaming deduplication combines nothing before its shuffle. Copies are therefore thinned out where they are
+    read, or a sender that is stuck on one line would swamp a single task.
+    """
+    return with_outcome(denoise(parse_feed(feed.mapInArrow(_without_nearby_copies, feed.schema)), rules))
 
 
 def append_lines(lines: DataFrame, path: str, progress_dir: str) -> DataStreamWriter:

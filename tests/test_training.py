@@ -18,7 +18,7 @@ from tallyfold.plans.scoring import score_statements
 from tallyfold.sources.models import load_model
 from tallyfold.sources.tables import Tables
 from tests import brute_force
-from tests.compare import frame, query, read_csv_parts
+from tests.compare import duck, frame, query, read_csv_parts
 
 TRAINABLE = f"FROM {LABELS} SEMI JOIN train_statements USING (customer_id) ORDER BY customer_id"
 QUICK = TreeSettings(trees=3, feature_fraction=1.0, min_leaf_rows=5)
@@ -87,6 +87,15 @@ def test_early_stopped_model(spark, data_dir, tmp_path):
     assert [again[customer] for customer in scores.customer_id] == list(scores.prediction)
 
 
+def test_a_saved_model_ranks_customers_it_never_saw(spark, data_dir, tmp_path):
+    for table in ("train_labels", "denoise_rules"):
+        shutil.copyfile(f"{data_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    for split, customers in {"train": "customer_id < 'b'", "test": "customer_id >= 'b'"}.items():
+        duck(data_dir).sql(f"COPY (FROM train_statements WHERE {customers}) TO '{tmp_path}/{split}_statements.parquet'")
+    scores = training.score_with_saved_model(spark, str(tmp_path)).toPandas()
+    assert brute_force.auc(scores.merge(query(data_dir, TRAINABLE))) >= 0.8
+
+
 def test_cross_validation(spark, data_dir, tmp_path):
     scores = training.cross_validate_oof(spark, data_dir, str(tmp_path / "run")).toPandas()
     assert sorted(zip(scores.customer_id, scores.target)) == list(query(data_dir, TRAINABLE).itertuples(index=False))
