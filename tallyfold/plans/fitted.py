@@ -14,7 +14,7 @@ from tallyfold.functions.blocks import SLOT, at_slot, explode_cells, feature_nam
 from tallyfold.operators.clustering import Clusterer
 from tallyfold.operators.columns import null_non_finite
 from tallyfold.operators.decomposition import NonNegativePatterns, Projection
-from tallyfold.operators.encoding import CODE, ENCODING, FrequencyEncoder, TargetEncoder, encode_out_of_fold
+from tallyfold.operators.encoding import CODE, ENCODING, FrequencyEncoder, TargetEncoder
 from tallyfold.operators.families import FamilyFeatures
 from tallyfold.operators.features import group_feature, group_statistics, measure_features
 from tallyfold.operators.joins import stack_named
@@ -86,7 +86,8 @@ def target_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     categories = last_value_table(tables.prepared(), tables.roles.categorical)
     customers = materialize(for_customers(categories, baseline_folds(tables)))
-    return _by_category(encode_out_of_fold(customers, _last_features(tables.roles.categorical)), tables)
+    encoder = TargetEncoder(_last_features(tables.roles.categorical)).fit_out_of_fold(customers)
+    return _by_category(encoder.encode_cells(customers, [KEY]), tables)
 
 
 def standardize_impute(spark: SparkSession, data_dir: str) -> DataFrame:

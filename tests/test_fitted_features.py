@@ -49,6 +49,20 @@ def test_encoders_of_worked_case(spark, any_size, tmp_path):
     assert [found[kind][1:] for kind in (None, 20, 99)] == [(None, None)] * 3
 
 
+def test_out_of_fold_encodings_equal_a_fit_on_the_other_folds(spark, any_size):
+    draw = np.random.default_rng(4).integers
+    customers = [(str(n), n % 3, int(draw(2)), int(draw(4)), int(draw(30)) or None) for n in range(60)]
+    rows = frame(spark, "customer_id string, fold int, target int, a int, b int", customers)
+    encoder = TargetEncoder(["a", "b"])
+    for_new_rows, for_these_rows = encoder.fit_both_ways(rows)
+
+    def encodings(model):
+        return dict(model.transform(rows).where("fold = 1").select("customer_id", encoder.output).collect())
+
+    assert encodings(for_these_rows) == encodings(encoder.fit(rows.where("fold <> 1")))
+    assert encodings(for_new_rows) == encodings(encoder.fit(rows))
+
+
 def test_principal_components(spark, tables_dir):
     expected = axis_scores(brute_force.standardized(brute_force.last_value_matrix(tables_dir)), 15)
     found = fitted.pca_features(spark, tables_dir).toPandas().pivot(index=CUSTOMER, columns="component", values="score")
