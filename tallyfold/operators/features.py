@@ -143,7 +143,8 @@ class HistoryFeatures(Stage):
     def _fit(self, statements: DataFrame) -> HistoryFeaturesModel:
         counts = missing_counts(statements, self.roles.measures, [self.panel.key])
         if self.entities is not None:
-            counts = join_evenly(counts, self.entities, self.panel.key, "left_semi")
+            # The optimizer would move a semi-join below the aggregate, where a hot key still has all its rows.
+            counts = join_evenly(counts, self.entities.select(self.panel.key), self.panel.key)
         return HistoryFeaturesModel(self.roles, varying_measures(counts, self.roles.measures), self.panel)
 
 

@@ -27,9 +27,9 @@ Step = Callable[[DataFrame], DataFrame]
 def by_history_length(rows: DataFrame, ordinary: Step, long: Step, panel: Panel = STATEMENTS) -> DataFrame:
     """Apply ``ordinary`` to the histories that fit in a task, partitioned by key, and ``long`` to the others."""
     hot = hot_keys(rows, [panel.key])
-    if hot is None:
+    if not hot:
         return ordinary(rows.repartition(panel.key))
-    ordinary_rows, long_rows = split_on_keys(rows, hot)
+    ordinary_rows, long_rows = split_on_keys(rows, [panel.key], hot)
     return ordinary(ordinary_rows.repartition(panel.key)).unionByName(long(long_rows))
 
 

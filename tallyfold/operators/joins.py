@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfold.session import BROADCAST_ROWS, HOT_KEY_ROWS, materialize, setting, small_frame
@@ -14,20 +14,24 @@ from tallyfold.session import BROADCAST_ROWS, HOT_KEY_ROWS, materialize, setting
 MAX_HOT_KEYS = 4096
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, at most ``MAX_HOT_KEYS`` of them; None if there are none."""
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[Row]:
+    """The keys with too many rows for one task, at most ``MAX_HOT_KEYS`` of them."""
     sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     hot = sizes.where(F.col("_rows") > setting(rows.sparkSession, HOT_KEY_ROWS))
-    heaviest = hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*on)
-    found = heaviest.collect()
-    return small_frame(rows.sparkSession, found, heaviest.schema) if found else None
+    return hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*on).collect()
 
 
-def split_on_keys(rows: DataFrame, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate the rows of other keys from those of the keys that :func:`hot_keys` found, without a shuffle."""
-    listed = F.broadcast(hot.toDF(*(f"_hot_{name}" for name in hot.columns)))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in hot.columns]
-    return rows.join(listed, same_key, "left_anti"), rows.join(listed, same_key, "left_semi")
+def split_on_keys(rows: DataFrame, on: Sequence[str], hot: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
+    """Separate the rows of other keys from those of the keys that :func:`hot_keys` found, without a shuffle.
+
+    A single key column becomes a plain filter, which reaches the files and skips row groups without a hot key.
+    """
+    if len(on) == 1 and all(key is not None for (key,) in hot):
+        is_hot = F.col(on[0]).isin([key for (key,) in hot])
+        return rows.where(~is_hot | F.isnull(on[0])), rows.where(is_hot)
+    listed = small_frame(rows.sparkSession, hot, rows.select(*on).schema).toDF(*(f"_hot_{name}" for name in on))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
+    return rows.join(F.broadcast(listed), same_key, "left_anti"), rows.join(F.broadcast(listed), same_key, "left_semi")
 
 
 def join_lookup(
@@ -44,10 +48,10 @@ def join_lookup(
     if lookup.count() * entries_per_row <= setting(rows.sparkSession, BROADCAST_ROWS):
         return rows.join(F.broadcast(lookup), on, how)
     hot = hot_keys(rows, on)
-    if hot is None:
+    if not hot:
         return join_evenly(rows, lookup, on, how)
-    ordinary_rows, hot_rows = split_on_keys(rows, hot)
-    _, hot_lookup = split_on_keys(lookup, hot)
+    ordinary_rows, hot_rows = split_on_keys(rows, on, hot)
+    _, hot_lookup = split_on_keys(lookup, on, hot)
     return join_evenly(ordinary_rows, lookup, on, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), on, how))
 
 

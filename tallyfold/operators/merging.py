@@ -30,7 +30,8 @@ def store_changes(store: DataFrame, lines: DataFrame, panel: Panel = STATEMENTS)
     """
     keys = [panel.key, panel.time]
     stored = store.select(*keys, F.col("origin").alias("_origin"), F.col("line_id").alias("_line_id"))
-    compared = join_evenly(final_versions(lines, panel), stored, keys, "left")
+    touched = join_lookup(stored, lines.select(*keys).distinct(), keys, "left_semi")
+    compared = join_evenly(final_versions(lines, panel), touched, keys, "left")
     newer = compared.where(F.col("_line_id").isNull() | (F.col("line_id") > F.col("_line_id")))
     origin = F.when(F.col("_origin").isin("kept", "updated"), "updated").otherwise("inserted")
     return newer.withColumn("origin", origin).select(*store.columns)

@@ -16,14 +16,16 @@ from tallyfold.session import materialize
 
 _ORDINAL = "_ordinal"
 _SLICE = "_slice"
-# Ordinals that differ only in their lowest 20 bits form a slice: consecutive rows, at most about a million.
-_SLICE_BITS = 20
+# An ordinal holds the partition above its lowest 33 bits and the position within the partition in them. Dropping
+# the lowest 17 bits gives slices of at most 131,072 consecutive rows, and dropping all 33 one slice per partition.
+_SHORT_SLICES = 17
+_WHOLE_PARTITIONS = 33
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: Sequence[str | Column], bits: int) -> DataFrame:
     """Sort and store the rows. Range boundaries are sampled, so a recomputed sort could cut them differently."""
     ordered = materialize(rows.orderBy(*order).withColumn(_ORDINAL, F.monotonically_increasing_id()))
-    return ordered.withColumn(_SLICE, F.shiftright(_ORDINAL, _SLICE_BITS))
+    return ordered.withColumn(_SLICE, F.shiftright(_ORDINAL, bits))
 
 
 def _slice_offsets(sums: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -47,7 +49,7 @@ def running_totals(
     along ``order`` can pass it as ``slices``, which saves the sort.
     """
     if slices is None:
-        rows, order = _sorted_slices(rows, [*groups, *order]), [_ORDINAL]
+        rows, order = _sorted_slices(rows, [*groups, *order], _SHORT_SLICES), [_ORDINAL]
     else:
         rows = rows.withColumn(_SLICE, slices)
     sums = rows.groupBy(*groups, _SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
@@ -62,7 +64,7 @@ def running_totals(
 
 def row_numbers(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows of each group from 1. The rows are shuffled once, by the sort."""
-    rows = _sorted_slices(rows, [*groups, *order])
+    rows = _sorted_slices(rows, [*groups, *order], _WHOLE_PARTITIONS)
     sizes = rows.groupBy(*groups, _SLICE).agg(F.count("*").alias("rows"), F.min(_ORDINAL).alias("_first"))
     shifts = _slice_offsets(sizes, groups, ["rows"]).select(
         *groups, _SLICE, (F.col("_before_rows") - F.col("_first") + 1).alias("_shift")

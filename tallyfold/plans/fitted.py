@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.aggregates import VALUE
-from tallyfold.functions.blocks import SLOT, at_slot, explode_cells, feature_names, name_slots
+from tallyfold.functions.blocks import SLOT, at_slot, explode_cells, name_slots
 from tallyfold.operators.clustering import Clusterer
 from tallyfold.operators.columns import null_non_finite
 from tallyfold.operators.decomposition import NonNegativePatterns, Projection
@@ -134,7 +134,7 @@ def pca_features(spark: SparkSession, data_dir: str, components: int = 15) -> Da
     """Compress each customer's standardised latest values into principal-component scores."""
     tables = Tables(spark, data_dir)
     train, both = _last_amounts(tables)
-    scaler = Standardizer(feature_names(train)).fit(train)
+    scaler = Standardizer().fit(train)
     model = Projection(scaler.scaled(), components).fit(scaler.transform(train))
     scores = explode_cells(model.transform(scaler.transform(both)), F.col(model.output), ["split", KEY])
     return scores.withColumnsRenamed({SLOT: "component", VALUE: "score"})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,20 @@ from tallyfold.sources.tables import Tables
 from tallyfold.statements import CATEGORICAL, SPLITS, TEXT_CODES
 
 
+def _store_split(raw: DataFrame, rules: Mapping[str, Rule], path: str, split: str) -> None:
+    texts = [name for name in TEXT_CODES if name in raw.columns]
+    unknown = F.expr(" or ".join(["false", *(is_unknown_text(name, TEXT_CODES[name]) for name in texts)]))
+    reported = raw.withColumn("_report", F.when(unknown, F.struct(*STATEMENTS.identity, *texts)))
+    parsed = materialize(denoise(reported, rules))
+
+    prepared = parsed.drop("_report")
+    narrowed = narrow(prepared, choose_storage(prepared, Roles.of(prepared.schema).measures))
+    mark_categorical(narrowed, CATEGORICAL).write.parquet(f"{path}/{split}")
+    parsed.where("_report is not null").select("_report.*").write.parquet(f"{path}/unknown_text/{split}")
+    if split == "test":
+        list_entities(prepared).write.parquet(f"{path}/test_customers")
+
+
 def ingest_statements(
     spark: SparkSession,
     input_dir: str,
@@ -40,23 +55,9 @@ def ingest_statements(
     """
     rules = standard_rules() if rules is None else rules
     tune_for_wide_rows(spark)
-
-    def ingest(split: str) -> None:
-        raw = read_statement_csv(spark, f"{input_dir}/{split}_data.csv", multiline)
-        texts = [name for name in TEXT_CODES if name in raw.columns]
-        unknown = F.expr(" or ".join(["false", *(is_unknown_text(name, TEXT_CODES[name]) for name in texts)]))
-        reported = raw.withColumn("_report", F.when(unknown, F.struct(*STATEMENTS.identity, *texts)))
-        parsed = materialize(denoise(reported, rules))
-
-        prepared = parsed.drop("_report")
-        narrowed = narrow(prepared, choose_storage(prepared, Roles.of(prepared.schema).measures))
-        mark_categorical(narrowed, CATEGORICAL).write.parquet(f"{staging.path}/{split}")
-        parsed.where("_report is not null").select("_report.*").write.parquet(f"{staging.path}/unknown_text/{split}")
-        if split == "test":
-            list_entities(prepared).write.parquet(f"{staging.path}/test_customers")
-
+    raw = {split: read_statement_csv(spark, f"{input_dir}/{split}_data.csv", multiline) for split in SPLITS}
     with Folder(spark, output_dir).publishing() as staging:
-        concurrently(spark, ingest, SPLITS)
+        concurrently(spark, lambda split: _store_split(raw[split], rules, staging.path, split), SPLITS)
     return stack_named({split: widen(read_store(spark, output_dir, split)) for split in SPLITS}, "split")
 
 
@@ -86,15 +87,15 @@ def narrow_types(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store each split's prepared measures in the smallest types that hold them. Returns the ranges and types."""
     tables = Tables(spark, data_dir)
 
-    def store(split: str) -> DataFrame:
+    def store(path: str, split: str) -> DataFrame:
         prepared = tables.prepared(split)
         storage = choose_storage(prepared, tables.roles.measures)
-        narrow(prepared, storage).write.parquet(f"{staging.path}/{split}")
+        narrow(prepared, storage).write.parquet(f"{path}/{split}")
         rows = [(measure, *choice) for measure, choice in storage.items()]
         return small_frame(spark, rows, "measure string, min_value double, max_value double, storage_type string")
 
     with Folder(spark, output_folder(spark, output_dir, "narrowed")).publishing() as staging:
-        return tables.per_split(store)
+        return tables.per_split(partial(store, staging.path))
 
 
 def join_family_slices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -44,7 +44,8 @@ def upsert_statements(spark: SparkSession, data_dir: str, output_dir: str | None
 def refresh_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the stored features of just the customers in the feed, and return the table.
 
-    The first run builds the table from the test statements. The result equals a full rebuild.
+    The first run builds the table from the test statements. The feed holds all lines sent since these, so the result
+    equals a full rebuild.
     """
     tables, path = Tables(spark, data_dir), output_folder(spark, output_dir, "feature_store")
 

@@ -52,7 +52,7 @@ def test_a_large_lookup_is_not_broadcast(spark, as_if_huge):
 
 def test_hot_keys_beyond_the_listed_ones_lose_no_rows(spark, skewed, as_if_huge, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    ordinary, hot = joins.split_on_keys(skewed, joins.hot_keys(skewed, ["key"]))
+    ordinary, hot = joins.split_on_keys(skewed, ["key"], joins.hot_keys(skewed, ["key"]))
     assert (ordinary.count(), hot.count()) == (200, 100)
 
 

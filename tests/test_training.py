@@ -9,8 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tallyfold.operators.boosting import BoostedTrees, TreeSettings, Vectorizer, best_and_last, fit_with_early_stopping
+from tallyfold.operators.boosting import (
+    BoostedTrees,
+    EarlyStopping,
+    TreeSettings,
+    Vectorizer,
+    best_and_last,
+    fit_with_early_stopping,
+)
+from tallyfold.operators.sampling import stratified_folds
 from tallyfold.operators.selection import GainSelector
+from tallyfold.operators.validation import cross_validate
 from tallyfold.plans import feature_tables_sql, selection, training
 from tallyfold.plans.inputs import summary_table
 from tallyfold.plans.inputs_sql import LABELS
@@ -74,6 +83,13 @@ def test_boosting_goes_on_while_the_score_rises(planted):
     assert (stopped.best_trees, len(stopped.scores), len(stopped.model.ensemble.trees)) == (6, 7, 6)
 
 
+def test_early_stopping_within_cross_validation(planted):
+    rows = Vectorizer(["fe_a", "fe_signal"]).transform(stratified_folds(planted, folds=3)).checkpoint()
+    models = cross_validate(rows, EarlyStopping(BoostedTrees(QUICK), patience=1))
+    assert [len(model.ensemble.trees) for model in models.models] == [1, 1, 1]
+    assert brute_force.auc(models.out_of_fold(rows).toPandas()) == 1
+
+
 def test_early_stopped_model(spark, data_dir, tmp_path):
     scores = training.train_boosted_trees(spark, data_dir, str(tmp_path)).toPandas()
     trace = read_csv_parts(tmp_path / "v000001/trace.csv")
