@@ -129,6 +129,17 @@ def cadence_features(
     return cadence(rows, windows, recent, panel=panel).withColumnsRenamed(names)
 
 
+@dataclass(eq=False)
+class SummaryFeatures(Fitted):
+    """Turns prepared statements into one row per entity with just the summary statistics."""
+
+    roles: Roles
+    panel: Panel = STATEMENTS
+
+    def _transform(self, statements: DataFrame) -> DataFrame:
+        return measure_features(statements, summary_features(self.roles), self.panel)
+
+
 @dataclass(eq=False)
 class HistoryFeatures(Stage):
     """Decides the full feature list on training statements.

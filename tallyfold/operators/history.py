@@ -43,8 +43,8 @@ def _with_sparse_recency(rows: DataFrame, panel: Panel) -> DataFrame:
     per_day = highest - lowest + 1
     kind = "bigint" if (last_day - first_day + 1) * per_day < 2**62 else "decimal(20, 0)"
     age = (last_day - day) * F.lit(str(per_day)).cast(kind) + (highest - number.cast(kind))
-    latest = latest_rows(rows.select(*panel.identity), EXACT_RECENCY, panel).select(panel.sequence, RECENCY)
-    marked = join_lookup(rows, latest, [panel.sequence], "left")
+    latest = latest_rows(rows.select(*panel.identity), EXACT_RECENCY, panel)
+    marked = join_lookup(rows, latest, panel.identity, "left")
     return marked.withColumn(RECENCY, F.coalesce(RECENCY, age + EXACT_RECENCY + 1))
 
 

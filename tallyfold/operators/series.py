@@ -38,7 +38,7 @@ def over_history(
         last_borrower = F.expr(f"(_place + {lookback}) div {chunk_rows}")
         places = row_numbers(part.select(*panel.identity), [panel.key], panel.oldest_first, "_place")
         return (
-            join_evenly(part, places.select(panel.sequence, "_place"), panel.sequence)
+            join_evenly(part, places, panel.identity)
             .withColumn("_chunk", F.explode(F.sequence(own_chunk, last_borrower)))
             .withColumns(dict(columns(Window.partitionBy(panel.key, "_chunk").orderBy("_place"))))
             .where(F.col("_chunk") == own_chunk)

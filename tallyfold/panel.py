@@ -17,8 +17,8 @@ PREDICTION = "prediction"
 class Panel:
     """Names the columns that identify and order records.
 
-    An entity's *history* is its rows ordered by the date ``time``, then by ``sequence``, which is unique and
-    settles the order of records of one date. ``label`` is the 0/1 outcome in tables that have one.
+    An entity's *history* is its rows ordered by the date ``time``, then by the whole number ``sequence``, which
+    tells its records of one date apart. None of the three is null. ``label`` is the 0/1 outcome, where there is one.
     """
 
     key: str = "customer_id"

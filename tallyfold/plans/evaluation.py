@@ -20,9 +20,6 @@ from tallyfold.sources.tables import Tables
 RUN = ["run_name"]
 RUN_WEIGHTS = {"run_a": 0.3, "run_b": 0.3, "run_c": 0.4}
 
-# Scores this close count as equal, so that the order of a floating-point sum cannot pick the best model size.
-_SCORE_TOLERANCE = 1e-9
-
 
 def held_out_scores(tables: Tables) -> DataFrame:
     """One row per run and labelled customer with a finite prediction."""
@@ -78,7 +75,7 @@ def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     trace = tables["saved_trees"].select(*stage).distinct().join(scores.select(*stage, "score"), stage, "left")
 
     model = Window.partitionBy(FOLD)
-    near_best = F.col("score") >= F.max("score").over(model) - _SCORE_TOLERANCE
+    near_best = F.col("score") >= F.max("score").over(model) - metrics.SCORE_TOLERANCE
     earliest = F.min(F.when(F.col("near_best"), F.col("tree_no"))).over(model)
     marked = trace.withColumn("near_best", near_best).withColumn("is_best", F.col("tree_no").eqNullSafe(earliest))
     return marked.drop("near_best")

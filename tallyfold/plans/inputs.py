@@ -12,9 +12,9 @@ from tallyfold.operators.boosting import VECTOR, Vectorizer
 from tallyfold.operators.features import (
     HistoryFeatures,
     HistoryFeaturesModel,
+    SummaryFeatures,
     group_statistics,
     measure_features,
-    summary_features,
 )
 from tallyfold.operators.joins import join_evenly
 from tallyfold.panel import FOLD, STATEMENTS
@@ -35,7 +35,7 @@ def last_value_table(statements: DataFrame, measures: Sequence[str]) -> DataFram
 
 def summary_table(tables: Tables, split: str = "train") -> DataFrame:
     """The summary statistics of each customer's prepared history."""
-    return measure_features(tables.prepared(split), summary_features(tables.roles))
+    return SummaryFeatures(tables.roles).transform(tables.prepared(split))
 
 
 def fit_history_features(tables: Tables) -> HistoryFeaturesModel:

@@ -6,12 +6,13 @@ Each job replays its table as a stream, catches up, and returns the table it mai
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.denoise import denoise
+from tallyfold.operators.history import Step
 from tallyfold.operators.missing import monthly_null_profile, null_profile
 from tallyfold.operators.symmetric_trees import SymmetricEnsemble
 from tallyfold.panel import PREDICTION
@@ -25,8 +26,6 @@ from tallyfold.streaming.aggregates import running_features, running_gaps, runni
 from tallyfold.streaming.replay import replay
 from tallyfold.streaming.sinks import append_lines, catch_up, prepared_lines, upsert_into
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def _keep_current(
     tables: Tables, path: str, keys: Sequence[str], aggregate: Step, finish: Step = lambda batch: batch

@@ -40,12 +40,12 @@ def read_slices(
 ) -> DataFrame:
     """Put the given families together again, for all entities or for those listed in ``entities``.
 
-    Slices meet on the sequence number. Unlike key and date it is unique, so rows neither multiply nor pile up.
+    Slices meet on the sequence number as well as key and date, so rows neither multiply nor pile up in one task.
     """
     version = Folder(spark, path).latest()
     rows, *others = concurrently(spark, lambda family: spark.read.parquet(f"{version.path}/{family}"), families)
     if entities is not None:
         rows = rows_of_entities(rows, entities, panel)
     for other in others:
-        rows = join_evenly(rows, other.drop(panel.key, panel.time), panel.sequence)
+        rows = join_evenly(rows, other, panel.identity)
     return rows

@@ -60,14 +60,14 @@ def parse_feed(feed: DataFrame, measures: Sequence[str] = FEED_MEASURES) -> Data
         .otherwise("ok")
     )
     ok = F.col("status") == "ok"
-    judged = _split_once(feed).withColumn("status", status)
-    judged = judged.withColumns({"_fields": F.when(ok, fields), "csv_line": F.when(~ok, line)})
+    checked = _split_once(feed).withColumn("status", status)
+    checked = checked.withColumns({"_fields": F.when(ok, fields), "csv_line": F.when(~ok, line)})
 
     typed = [
         f"cast(nullif(_fields[{index}], '') as {field.dataType.simpleString()}) as {sql.quoted(field.name)}"
         for index, field in enumerate(statement_schema([STATEMENTS.key, STATEMENTS.time, *measures]))
     ]
-    return null_non_finite(judged.selectExpr(*QUARANTINE_COLUMNS, *typed))
+    return null_non_finite(checked.selectExpr(*QUARANTINE_COLUMNS, *typed))
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def _feed(test_statements: list[tuple]) -> list[tuple]:
     lines += [feed_line(new, "2025-11-01", b_1=value) for value in ("1", "+2.5", "-3e-2", "1E400", "NaN", "inf", "7")]
     lines += [feed_line(known, "2024-02-29", d_63="", d_39="-inf", b_2="1234567890123456789", d_64="Ü ")]
     lines += [feed_line(name, "2025-11-01") for name in (known.upper(), known[:-1], known + "\n", "")]
+    lines += [feed_line(new, day) for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
     bad_dates = ("2025-02-29", "2025-1-01", "0000-01-01", "2025-11-01 ", "2025-11-01\n", "2025-13-01", "")
     lines += [feed_line(known, day) for day in bad_dates]
     bad_numbers = ("nan", "+inf", "Infinity", "1.", ".5", " 1", "1d", "0x1", "1e", "١", "1\n")

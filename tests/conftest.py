@@ -8,6 +8,15 @@ import pytest
 from tallyfold.session import BROADCAST_ROWS, HOT_KEY_ROWS, build_session
 from tests.awkward_tables import write_awkward_tables
 
+# These make small tables take the paths meant for huge ones: hot keys, no broadcasts, sorts over many partitions.
+AS_IF_HUGE = {
+    HOT_KEY_ROWS: "20",
+    BROADCAST_ROWS: "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", options)
@@ -36,18 +45,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark):
+    session = spark.newSession()
+    for name, value in AS_IF_HUGE.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for huge ones: hot keys, no broadcasts, sorts over many partitions."""
-    options = {
-        HOT_KEY_ROWS: "20",
-        BROADCAST_ROWS: "2",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    before = {name: spark.conf.get(name, None) for name in options}
-    for name, value in options.items():
+    before = {name: spark.conf.get(name, None) for name in AS_IF_HUGE}
+    for name, value in AS_IF_HUGE.items():
         spark.conf.set(name, value)
     yield
     for name, value in before.items():

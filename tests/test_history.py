@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tallyfold.functions.aggregates import statistic
+from tallyfold.functions.aggregates import EXACT_RECENCY, on_latest_row, statistic
 from tallyfold.functions.blocks import feature_names, to_columns
 from tallyfold.operators import features
 from tallyfold.operators.cadence import cadence
 from tallyfold.operators.custom import apply_history_functions, assemble
+from tallyfold.operators.history import measure_stats
 from tallyfold.operators.quantiles import exact_quantiles
 from tallyfold.operators.series import differences, moving_means
 from tallyfold.panel import Panel, Roles
+from tallyfold.session import BROADCAST_ROWS
+from tallyfold.sources.tables import Tables
 from tests.compare import executed_plan, frame, rows_by
 
 PANEL = Panel(key="entity", time="day", sequence="seq")
@@ -65,6 +68,29 @@ def test_features_take_one_shuffle_and_no_python(panel_rows):
     assert "Python" not in plan
 
 
+def test_a_long_history_is_reduced_before_it_is_shuffled(spark, long_history, as_if_huge):
+    spark.conf.unset(BROADCAST_ROWS)
+    wanted = {"first": statistic("first"), "last": statistic("last"), "far_back": on_latest_row(EXACT_RECENCY)}
+    stats = measure_stats(long_history.checkpoint(), ["x"], wanted, PANEL)
+    assert tuple(stats.first()) == ("pooled", "x", 0, 99**2, (100 - EXACT_RECENCY) ** 2)
+    assert "Exchange hashpartitioning" not in executed_plan(stats).rpartition("partial_")[2]
+    with pytest.raises(ValueError, match="reach back"):
+        on_latest_row(EXACT_RECENCY + 1)
+
+
+def test_sequence_numbers_may_repeat_on_other_dates(long_history, as_if_huge):
+    rows = long_history.withColumn("seq", F.col("seq") % 25)
+    stats = measure_stats(rows, ["x"], {"count": statistic("count"), "last": statistic("last")}, PANEL)
+    assert tuple(stats.first()) == ("pooled", "x", 100, 99**2)
+    steps = differences(rows, ["x"], panel=PANEL).orderBy("day", "seq").collect()
+    assert [row.x_diff for row in steps] == [None, *range(1, 198, 2)]
+
+
+def test_only_the_measures_in_use_are_read(spark, data_dir):
+    table = features.measure_features(Tables(spark, data_dir).prepared(), features.group_statistics(["d_39"], ["last"]))
+    assert "ReadSchema: struct<row_id:bigint,customer_id:string,s_2:date,d_39:double>" in executed_plan(table)
+
+
 def test_unknown_statistics_and_measures_are_rejected(panel_rows):
     with pytest.raises(ValueError, match="unknown statistic"):
         statistic("typical")

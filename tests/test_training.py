@@ -21,7 +21,6 @@ from tallyfold.operators.sampling import stratified_folds
 from tallyfold.operators.selection import GainSelector
 from tallyfold.operators.validation import cross_validate
 from tallyfold.plans import feature_tables_sql, selection, training
-from tallyfold.plans.inputs import summary_table
 from tallyfold.plans.inputs_sql import LABELS
 from tallyfold.plans.scoring import score_statements
 from tallyfold.sources.models import load_model
@@ -67,7 +66,13 @@ def test_selector_keeps_the_planted_feature(planted):
 
 @pytest.mark.parametrize(
     "scores, expected",
-    [([0.1, 0.3, 0.3, 0.2, 0.9], (2, 4)), ([0.1, 0.0, 0.2, 0.3], (4, 4)), ([None] * 5, (1, 3)), ([0.5], (1, 1))],
+    [
+        ([0.1, 0.3, 0.3, 0.2, 0.9], (2, 4)),
+        ([0.1, 0.0, 0.2, 0.3], (4, 4)),
+        ([0.3, 0.1 + 0.2], (1, 2)),
+        ([None] * 5, (1, 3)),
+        ([0.5], (1, 1)),
+    ],
 )
 def test_patience(scores, expected):
     assert best_and_last(scores, patience=2) == expected
@@ -99,7 +104,7 @@ def test_early_stopped_model(spark, data_dir, tmp_path):
 
     model = load_model(spark, str(tmp_path / "v000001/model"))
     assert len(model.stages[-1].ensemble.trees) == scores.best_round[0]
-    again = dict(model.transform(summary_table(Tables(spark, data_dir))).select("customer_id", "prediction").collect())
+    again = dict(model.transform(Tables(spark, data_dir).prepared()).select("customer_id", "prediction").collect())
     assert [again[customer] for customer in scores.customer_id] == list(scores.prediction)
 
 
