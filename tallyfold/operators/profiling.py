@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions import sql
-from tallyfold.functions.aggregates import VALUE, statistic
+from tallyfold.functions.aggregates import VALUE
 from tallyfold.functions.blocks import SLOT, at_slot, name_every_slot, name_slots, to_cells
 from tallyfold.functions.scalars import year_month
 from tallyfold.operators.columns import null_non_finite, present
 from tallyfold.operators.joins import join_evenly
 from tallyfold.operators.moments import column_moments
-from tallyfold.operators.quantiles import exact_quantiles
+from tallyfold.operators.quantiles import exact_summary
 from tallyfold.panel import STATEMENTS, Panel
 from tallyfold.session import materialize, small_frame
 
@@ -35,13 +35,7 @@ def _aggregate_each(rows: DataFrame, columns: Sequence[str], aggregates: Callabl
 
 def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric measure."""
-    cells = to_cells(rows, measures)
-    moments = cells.groupBy(SLOT).agg(
-        F.count("*").alias("n_rows"),
-        statistic("count").alias("n_values"),
-        *(statistic(name).alias(f"{name}_value") for name in ("mean", "std", "min", "max")),
-    )
-    summary = name_every_slot(moments.join(exact_quantiles(cells, [SLOT], QUARTILES), SLOT, "left"), measures)
+    summary = name_every_slot(exact_summary(to_cells(rows, measures), [SLOT], QUARTILES), measures)
     columns = ["measure", "n_rows", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
     return summary.fillna(0, ["n_rows", "n_values"]).select(*columns)
 

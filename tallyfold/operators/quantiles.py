@@ -7,17 +7,17 @@ a distributed running total finds the two neighbours of each quantile.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions import sql
-from tallyfold.functions.aggregates import VALUE
+from tallyfold.functions.aggregates import VALUE, statistic
 from tallyfold.functions.blocks import SLOT, explode_cells, gather
 from tallyfold.operators.history import by_history_length
-from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.joins import join_evenly, join_lookup
 from tallyfold.operators.ordering import running_totals
 from tallyfold.panel import STATEMENTS, Panel
 from tallyfold.session import materialize
@@ -51,30 +51,57 @@ def _quantiles_of_counts(counts: DataFrame, groups: Sequence[str], shares: Mappi
     return summary.drop("total_values")
 
 
-def exact_quantiles(cells: DataFrame, groups: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """The named quantiles of ``value`` in each group that has values.
-
-    A first pass counts the values in narrow bands. Only those in the few bands that hold a quantile are then
-    shuffled and sorted; every other band takes part as one value with its count.
-    """
+def _band() -> Column:
+    """A number that never falls as ``value`` rises. It is null for a missing value."""
     magnitude = F.floor((F.log2(F.abs(VALUE)) - _LOWEST_EXPONENT) * _BANDS_PER_DOUBLING)
-    band = F.coalesce(F.signum(VALUE).cast("bigint") * magnitude, F.lit(0))
-    banded = cells.where(F.col(VALUE).isNotNull()).withColumn("_band", band)
+    return F.signum(VALUE).cast("bigint") * F.coalesce(magnitude, F.lit(0))
+
 
+def _bands(cells: DataFrame, groups: Sequence[str], shares: Iterable[float]) -> DataFrame:
+    """The count, extremes and moments of each band, and whether it is ``_wanted`` for one of the quantiles."""
+    bands = cells.groupBy(*groups, _band().alias("_band")).agg(
+        F.count("*").alias("_rows"),
+        F.count(VALUE).alias("_copies"),
+        *(statistic(name).alias(f"_{name}") for name in ("min", "max", "sum", "var")),
+    )
     group = Window.partitionBy(*groups)
-    last_position = F.sum("_copies").over(group) - 1
-    end = F.sum("_copies").over(group.orderBy("_band"))
+    count, end = F.sum("_copies").over(group), F.sum("_copies").over(group.orderBy("_band"))
     holds_neighbour = [
-        (end > F.floor(share * last_position)) & (end - F.col("_copies") <= F.ceil(share * last_position))
-        for share in shares.values()
+        (end > F.floor(share * (count - 1))) & (end - F.col("_copies") <= F.ceil(share * (count - 1)))
+        for share in shares
     ]
-    bands = banded.groupBy(*groups, "_band").agg(F.min(VALUE).alias(VALUE), F.count("*").alias("_copies"))
-    bands = materialize(bands.withColumn("_wanted", reduce(operator.or_, holds_neighbour)))
-
+    wanted = F.col("_band").isNotNull() & reduce(operator.or_, holds_neighbour)
+    return bands.withColumns({"_wanted": wanted, "_group_mean": F.try_divide(F.sum("_sum").over(group), count)})
+
+
+def _moments_of_bands(bands: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """A group's squared deviations are those within its bands plus those of the bands' means."""
+    copies, count = F.col("_copies"), F.sum("_copies")
+    within = F.coalesce(F.col("_var") * (copies - 1), F.lit(0.0))
+    between = copies * (F.try_divide("_sum", copies) - F.col("_group_mean")) ** 2
+    squares = F.when(F.min("_min") < F.max("_max"), F.sum(within + between)).otherwise(0.0)
+    return bands.groupBy(*groups).agg(
+        F.sum("_rows").alias("n_rows"),
+        count.alias("n_values"),
+        F.max("_group_mean").alias("mean_value"),
+        F.when(count > 1, F.sqrt(squares / (count - 1))).alias("std_value"),
+        F.min("_min").alias("min_value"),
+        F.max("_max").alias("max_value"),
+    )
+
+
+def exact_summary(cells: DataFrame, groups: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """The counts, mean, sample deviation, extremes and named quantiles of ``value`` in each group, in two passes.
+
+    The first sums up narrow bands of values. In the second, only the values in the few bands that hold a quantile
+    are shuffled and sorted; every other band takes part as one value with its count.
+    """
+    bands = materialize(_bands(cells, groups, shares.values()))
     wanted = bands.where("_wanted").select(*groups, "_band")
-    fine = _value_counts(join_lookup(banded, wanted, [*groups, "_band"], "left_semi"), groups)
-    coarse = bands.where("not _wanted").select(*fine.columns)
-    return _quantiles_of_counts(fine.unionByName(coarse), groups, shares).drop("n_distinct")
+    fine = _value_counts(join_lookup(cells.withColumn("_band", _band()), wanted, wanted.columns, "left_semi"), groups)
+    coarse = bands.where("not _wanted").select(*groups, F.col("_min").alias(VALUE), "_copies")
+    quantiles = _quantiles_of_counts(fine.unionByName(coarse), groups, shares).drop("n_distinct")
+    return join_evenly(_moments_of_bands(bands, groups), quantiles, list(groups))
 
 
 def history_quantiles(

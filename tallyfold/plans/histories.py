@@ -15,11 +15,13 @@ from tallyfold.operators.columns import null_non_finite
 from tallyfold.operators.custom import FeatureTransformer, History, Phase, apply_history_functions, assemble
 from tallyfold.operators.features import COMPARED_STATISTICS
 from tallyfold.operators.history import last_values, latest_rows, measure_stats
-from tallyfold.operators.missing import missing_counts, null_profile, varying_measures
+from tallyfold.operators.joins import stack_named
+from tallyfold.operators.missing import missing_counts, null_profile, per_measure, varying_measures
 from tallyfold.operators.quantiles import history_quantiles
 from tallyfold.operators.series import differences, moving_means
 from tallyfold.panel import STATEMENTS
 from tallyfold.plans.inputs import KEY
+from tallyfold.session import materialize
 from tallyfold.sources.tables import Tables
 
 DELINQUENCY_MEASURES = ("d_39", "d_41", "d_42")
@@ -82,8 +84,10 @@ def entity_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each customer's missing values, for the measures whose count varies among training customers."""
     tables = Tables(spark, data_dir)
     measures = tables.roles.measures
-    kept = varying_measures(missing_counts(tables.raw(), measures, [KEY]), measures)
-    return tables.per_split(lambda split: null_profile(tables.raw(split), kept, [KEY]).drop("n_rows"))
+    counts = materialize(missing_counts(tables.raw(), measures, [KEY]))
+    kept = varying_measures(counts, measures)
+    train = per_measure(counts, measures).where(F.col("measure").isin(kept))
+    return stack_named({"train": train, "test": null_profile(tables.raw("test"), kept, [KEY])}, "split").drop("n_rows")
 
 
 def span(history: History) -> Column:

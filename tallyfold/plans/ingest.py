@@ -38,7 +38,7 @@ def _store_split(raw: DataFrame, rules: Mapping[str, Rule], path: str, split: st
     mark_categorical(narrowed, CATEGORICAL).write.parquet(f"{path}/{split}")
     parsed.where("_report is not null").select("_report.*").write.parquet(f"{path}/unknown_text/{split}")
     if split == "test":
-        list_entities(prepared).write.parquet(f"{path}/test_customers")
+        list_entities(raw.sparkSession.read.parquet(f"{path}/{split}")).write.parquet(f"{path}/test_customers")
 
 
 def ingest_statements(

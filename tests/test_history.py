@@ -14,7 +14,7 @@ from tallyfold.operators import features
 from tallyfold.operators.cadence import cadence
 from tallyfold.operators.custom import apply_history_functions, assemble
 from tallyfold.operators.history import measure_stats
-from tallyfold.operators.quantiles import exact_quantiles
+from tallyfold.operators.quantiles import exact_summary
 from tallyfold.operators.series import differences, moving_means
 from tallyfold.panel import Panel, Roles
 from tallyfold.session import BROADCAST_ROWS
@@ -162,7 +162,7 @@ def test_transformers_learn_their_phase_and_may_not_clash(panel_rows):
         assemble(panel_rows, [tagged, tagged], "fit", PANEL)
 
 
-def test_exact_quantiles_of_odd_distributions(spark, any_size):
+def test_exact_summary_of_odd_distributions(spark, any_size):
     draw = np.random.default_rng(3)
     groups = {
         "spread over all magnitudes": draw.normal(size=200) * 10.0 ** draw.integers(-300, 300, 200),
@@ -172,6 +172,10 @@ def test_exact_quantiles_of_odd_distributions(spark, any_size):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
     shares = {"lowest": 0.0, "p33": 0.33, "p80": 0.8, "highest": 1.0}
-    found = rows_by(exact_quantiles(frame(spark, "name string, value double", rows), ["name"], shares), "name")
+    found = rows_by(exact_summary(frame(spark, "name string, value double", rows), ["name"], shares), "name")
     for name, values in groups.items():
-        assert found[name][1:] == approx(np.quantile(values, list(shares.values())), rel=1e-13, abs=0)
+        row = found[name]
+        assert [row[share] for share in shares] == approx(np.quantile(values, list(shares.values())), rel=1e-13, abs=0)
+        assert (row.n_rows, row.n_values, row.mean_value) == approx((len(values) + 1, len(values), values.mean()))
+    assert found["crowded"].std_value == approx(groups["crowded"].std(ddof=1), rel=1e-5, abs=0)
+    assert (found["tied"].std_value, found["single"].std_value) == approx((groups["tied"].std(ddof=1), None))
