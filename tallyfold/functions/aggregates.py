@@ -1,13 +1,15 @@
 """Aggregates of one measure over one history.
 
-They read the cells that :mod:`tallyfold.operators.history` lays out: ``value``, null if missing, and ``recency``,
-1 on the latest row. Each keeps a fixed-size state, so a history of any length is reduced before it is shuffled.
-Spark computes a statistic once however many of these use it.
+They read the cells that :mod:`tallyfold.operators.history` lays out: ``value``, null if missing; ``position``, which
+grows along the history, in steps that mean nothing; and ``recency``, which counts rows back from 1 as far as a
+:class:`Recent` aggregate reaches, and is null beyond. Each keeps a fixed-size state, so a history of any length is
+reduced before it is shuffled. Spark computes a statistic once however many of these use it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +18,23 @@ from tallyfold.functions.scalars import finite, ratio
 
 VALUE = "value"
 RECENCY = "recency"
-# Up to here ``recency`` counts rows exactly. Further back in a very long history it only keeps their order.
-EXACT_RECENCY = 32
+POSITION = "position"
+
+
+class Recent(NamedTuple):
+    """An aggregate that needs the ``recency`` of the latest ``reach`` rows."""
+
+    aggregate: Column
+    reach: int
+
+
+Aggregate = Column | Recent
+
+
+def with_reach(aggregates: Iterable[Aggregate]) -> tuple[list[Column], int]:
+    """The aggregates as columns, and how many of the latest rows any of them counts."""
+    recents = [each if isinstance(each, Recent) else Recent(each, 0) for each in aggregates]
+    return [each.aggregate for each in recents], max((each.reach for each in recents), default=0)
 
 
 def _zero_if_constant(spread: Column, value: Column) -> Column:
@@ -52,7 +69,7 @@ def statistic_of(name: str, value: Column, position: Column) -> Column:
 
 def statistic(name: str) -> Column:
     """A named statistic of a history's cells."""
-    return statistic_of(name, F.col(VALUE), -F.col(RECENCY))
+    return statistic_of(name, F.col(VALUE), F.col(POSITION))
 
 
 def last_minus(name: str) -> Column:
@@ -71,23 +88,22 @@ def last_over_first(last_fill: float, first_fill: float) -> Column:
     return ratio(last, F.coalesce(statistic("first"), F.lit(first_fill)), near_zero=0.0)
 
 
-def _recency_up_to(rows: int) -> Column:
-    if not 1 <= rows <= EXACT_RECENCY:
-        raise ValueError(f"recent features reach back 1 to {EXACT_RECENCY} rows, not {rows}; use a series instead")
-    return F.col(RECENCY)
-
-
-def on_latest_row(recency: int = 1) -> Column:
+def on_latest_row(recency: int = 1) -> Recent:
     """The value on the n-th latest row, null or not."""
-    return F.max(F.when(_recency_up_to(recency) == recency, F.col(VALUE)))
+    if recency < 1:
+        raise ValueError(f"rows are counted back from 1, not {recency}")
+    return Recent(F.max(F.when(F.col(RECENCY) == recency, F.col(VALUE))), recency)
 
 
-def recent_diff(interval: int = 1) -> Column:
+def recent_diff(interval: int = 1) -> Recent:
     """The value on the latest row minus the one ``interval`` rows before; null if either is missing."""
-    return on_latest_row() - on_latest_row(interval + 1)
+    earlier, reach = on_latest_row(interval + 1)
+    return Recent(on_latest_row().aggregate - earlier, reach)
 
 
-def recent_mean(rows: int) -> Column:
+def recent_mean(rows: int) -> Recent:
     """The mean over the latest rows; null unless all of them exist and hold a value."""
-    recent = F.when(_recency_up_to(rows) <= rows, F.col(VALUE))
-    return F.when(F.count(recent) == rows, F.sum(recent) / rows)
+    if rows < 1:
+        raise ValueError(f"a mean needs at least one row, not {rows}")
+    recent = F.when(F.col(RECENCY) <= rows, F.col(VALUE))
+    return Recent(F.when(F.count(recent) == rows, F.sum(recent) / rows), rows)

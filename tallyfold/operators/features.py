@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions import aggregates
@@ -34,7 +34,7 @@ class MeasureFeature:
     """A history aggregate for each of some measures, named ``<prefix><measure>``."""
 
     prefix: str
-    aggregate: Column
+    aggregate: aggregates.Aggregate
     measures: Sequence[str]
     type: str | None = "double"
 
@@ -89,14 +89,15 @@ def measure_features(rows: DataFrame, features: Sequence[MeasureFeature], panel:
     if unknown := wanted - set(columns):
         raise ValueError(f"no such measures: {sorted(unknown)}")
     measures = [name for name in columns if name in wanted]
-    values = F.array(*(feature.aggregate.cast("double") for feature in features))
+    reduced, reach = aggregates.with_reach(feature.aggregate for feature in features)
+    values = F.array(*(aggregate.cast("double") for aggregate in reduced))
 
     def one_row_per_entity(cells: DataFrame) -> DataFrame:
         per_measure = cells.groupBy(panel.key, SLOT).agg(values.alias("_values"))
         return per_measure.groupBy(panel.key).agg(F.flatten(in_slot_order("_values")).alias(FEATURES))
 
     grid = [(measure, feature) for measure in measures for feature in features]
-    table = reduce_cells(rows, measures, one_row_per_entity, panel).select(
+    table = reduce_cells(rows, measures, one_row_per_entity, reach, panel).select(
         panel.key, as_block(F.col(FEATURES), FEATURES, [feature.prefix + measure for measure, feature in grid])
     )
     types = {

@@ -11,64 +11,80 @@ that compile to one small loop, whether there are five measures or five hundred.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.functions.aggregates import EXACT_RECENCY, RECENCY, statistic_of
+from tallyfold.functions.aggregates import POSITION, RECENCY, Aggregate, statistic_of, with_reach
 from tallyfold.functions.blocks import SLOT, explode_cells, gather, name_slots
-from tallyfold.operators.joins import hot_keys, join_lookup, split_on_keys
+from tallyfold.operators.joins import hot_keys, join_lookup
 from tallyfold.operators.ordering import top_rows
 from tallyfold.panel import STATEMENTS, Panel
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def by_history_length(rows: DataFrame, ordinary: Step, long: Step, panel: Panel = STATEMENTS) -> DataFrame:
+class Extent(NamedTuple):
+    """The most ``rows`` that one of the long histories has, and the ranges of their days and sequence numbers."""
+
+    rows: int
+    first_day: int
+    lowest: int
+    last_day: int
+    highest: int
+
+    def position(self, panel: Panel) -> Column:
+        """Date and sequence number packed into one number, which is a decimal only if a bigint cannot hold it."""
+        per_day = self.highest - self.lowest + 1
+        kind = "bigint" if (self.last_day - self.first_day + 1) * per_day < 2**62 else "decimal(20, 0)"
+        day, number = F.unix_date(panel.time) - self.first_day, F.col(panel.sequence).cast(kind) - self.lowest
+        return day * F.lit(str(per_day)).cast(kind) + number
+
+
+def by_history_length(
+    rows: DataFrame, ordinary: Step, long: Callable[[DataFrame, Extent], DataFrame], panel: Panel = STATEMENTS
+) -> DataFrame:
     """Apply ``ordinary`` to the histories that fit in a task, partitioned by key, and ``long`` to the others."""
-    hot = hot_keys(rows, [panel.key])
-    if not hot:
+    bounds = [(extreme, x) for extreme in (F.min, F.max) for x in (F.unix_date(panel.time), panel.sequence)]
+    hot = hot_keys(rows, [panel.key], *(extreme(x).alias(f"_{n}") for n, (extreme, x) in enumerate(bounds)))
+    if not hot.count:
         return ordinary(rows.repartition(panel.key))
-    ordinary_rows, long_rows = split_on_keys(rows, [panel.key], hot)
-    return ordinary(ordinary_rows.repartition(panel.key)).unionByName(long(long_rows))
-
+    extent = hot.table.agg(F.max("_rows"), *(extreme(f"_{n}") for n, (extreme, _) in enumerate(bounds))).first()
+    ordinary_rows, long_rows = hot.split(rows)
+    return ordinary(ordinary_rows.repartition(panel.key)).unionByName(long(long_rows, Extent(*extent)))
 
-def _with_sparse_recency(rows: DataFrame, panel: Panel) -> DataFrame:
-    """Add a ``recency`` that is exact on the latest rows and has gaps before them, without moving any measure.
 
-    Date and sequence number are packed into one number, which is a decimal only if a bigint cannot hold it.
-    """
-    day, number = F.unix_date(panel.time), F.col(panel.sequence)
-    first_day, last_day, lowest, highest = rows.agg(F.min(day), F.max(day), F.min(number), F.max(number)).first()
-    per_day = highest - lowest + 1
-    kind = "bigint" if (last_day - first_day + 1) * per_day < 2**62 else "decimal(20, 0)"
-    age = (last_day - day) * F.lit(str(per_day)).cast(kind) + (highest - number.cast(kind))
-    latest = latest_rows(rows.select(*panel.identity), EXACT_RECENCY, panel)
-    marked = join_lookup(rows, latest, panel.identity, "left")
-    return marked.withColumn(RECENCY, F.coalesce(RECENCY, age + EXACT_RECENCY + 1))
+def reduce_cells(
+    rows: DataFrame, measures: Sequence[str], reduce: Step, reach: int = 0, panel: Panel = STATEMENTS
+) -> DataFrame:
+    """Hand ``reduce`` the cells of whole histories, to be grouped by key. The latest ``reach`` rows are numbered."""
 
+    def reduce_placed(part: DataFrame, position: Column, recency: Column) -> DataFrame:
+        placed = part.withColumns({POSITION: position, RECENCY: F.when(recency <= reach, recency)})
+        return reduce(explode_cells(placed, F.col("_values"), [panel.key, POSITION, RECENCY]))
 
-def reduce_cells(rows: DataFrame, measures: Sequence[str], reduce: Step, panel: Panel = STATEMENTS) -> DataFrame:
-    """Hand ``reduce`` the cells (key, ``recency``, ``slot``, ``value``) of whole histories, to be grouped by key."""
+    def ordinary(part: DataFrame) -> DataFrame:
+        recency = F.row_number().over(Window.partitionBy(panel.key).orderBy(*panel.latest_first))
+        return reduce_placed(part.withColumn(RECENCY, recency), -F.col(RECENCY), F.col(RECENCY))
 
-    def reduce_numbered(numbered: DataFrame) -> DataFrame:
-        return reduce(explode_cells(numbered, F.col("_values"), [panel.key, RECENCY]))
+    def long(part: DataFrame, extent: Extent) -> DataFrame:
+        if not reach:
+            return reduce_placed(part, extent.position(panel), F.lit(None).cast("int"))
+        latest = latest_rows(part.select(*panel.identity), reach, panel)
+        return reduce_placed(join_lookup(part, latest, panel.identity, "left"), extent.position(panel), F.col(RECENCY))
 
-    recency = F.row_number().over(Window.partitionBy(panel.key).orderBy(*panel.latest_first))
-    return by_history_length(
-        rows.select(*panel.identity, gather(rows, measures).alias("_values")),
-        ordinary=lambda part: reduce_numbered(part.withColumn(RECENCY, recency)),
-        long=lambda part: reduce_numbered(_with_sparse_recency(part, panel)),
-        panel=panel,
-    )
+    packed = rows.select(*panel.identity, gather(rows, measures).alias("_values"))
+    return by_history_length(packed, ordinary, long, panel)
 
 
 def measure_stats(
-    rows: DataFrame, measures: Sequence[str], aggregates: Mapping[str, Column], panel: Panel = STATEMENTS
+    rows: DataFrame, measures: Sequence[str], aggregates: Mapping[str, Aggregate], panel: Panel = STATEMENTS
 ) -> DataFrame:
     """One row per entity and numeric ``measure``, with a column for each of the named history aggregates."""
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    stats = reduce_cells(rows, measures, lambda cells: cells.groupBy(panel.key, SLOT).agg(*named), panel)
+    columns, reach = with_reach(aggregates.values())
+    named = [column.alias(name) for name, column in zip(aggregates, columns)]
+    stats = reduce_cells(rows, measures, lambda cells: cells.groupBy(panel.key, SLOT).agg(*named), reach, panel)
     return name_slots(stats, measures)
 
 

@@ -3,35 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.session import BROADCAST_ROWS, HOT_KEY_ROWS, materialize, setting, small_frame
+from tallyfold.session import BROADCAST_ROWS, HOT_KEY_ROWS, materialize, setting
 
-# Any key beyond the heaviest 4,096 holds less than 1/4,096 of the rows, and takes the ordinary, equally exact path.
-MAX_HOT_KEYS = 4096
+# Up to this many hot keys are written into a filter, and up to that many are broadcast.
+_KEYS_IN_FILTER = 1000
+_KEYS_IN_BROADCAST = 50_000
+# If there are more, each is copied to this many tasks.
+_SALTS = 1024
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[Row]:
-    """The keys with too many rows for one task, at most ``MAX_HOT_KEYS`` of them."""
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    hot = sizes.where(F.col("_rows") > setting(rows.sparkSession, HOT_KEY_ROWS))
-    return hot.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*on).collect()
+@dataclass(frozen=True)
+class HotKeys:
+    """All keys with too many rows for one task: a stored ``table`` of ``count`` rows, with each key's ``_rows``."""
 
+    table: DataFrame
+    on: list[str]
+    count: int
 
-def split_on_keys(rows: DataFrame, on: Sequence[str], hot: Sequence[Row]) -> tuple[DataFrame, DataFrame]:
-    """Separate the rows of other keys from those of the keys that :func:`hot_keys` found, without a shuffle.
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Separate the rows of other keys from those of these.
 
-    A single key column becomes a plain filter, which reaches the files and skips row groups without a hot key.
-    """
-    if len(on) == 1 and all(key is not None for (key,) in hot):
-        is_hot = F.col(on[0]).isin([key for (key,) in hot])
-        return rows.where(~is_hot | F.isnull(on[0])), rows.where(is_hot)
-    listed = small_frame(rows.sparkSession, hot, rows.select(*on).schema).toDF(*(f"_hot_{name}" for name in on))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
-    return rows.join(F.broadcast(listed), same_key, "left_anti"), rows.join(F.broadcast(listed), same_key, "left_semi")
+        A few plain values become a filter, which reaches the files and skips row groups without a hot key.
+        """
+        keys = self.table.select(self.on)
+        if len(self.on) == 1 and self.count <= _KEYS_IN_FILTER:
+            values = [key for (key,) in keys.collect()]
+            if all(isinstance(key, (str, int)) for key in values):
+                is_hot = F.col(self.on[0]).isin(values)
+                return rows.where(~is_hot | F.isnull(self.on[0])), rows.where(is_hot)
+        # Within a struct a null key equals itself.
+        whole_key = F.struct(*self.on).alias("_key")
+        keyed, keys = rows.select("*", whole_key), keys.select(whole_key)
+        other_rows, hot_rows = (self.join(keyed, keys, ["_key"], how) for how in ("left_anti", "left_semi"))
+        return other_rows.drop("_key"), hot_rows.drop("_key")
+
+    def join(self, rows: DataFrame, per_key: DataFrame, on: list[str], how: str) -> DataFrame:
+        """Join with a table that has at most one row per hot key, without bringing a key's rows together."""
+        if self.count <= _KEYS_IN_BROADCAST:
+            return rows.join(F.broadcast(per_key), on, how)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return join_evenly(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str], *aggregates: Column) -> HotKeys:
+    """Find the hot keys, and in the same pass any further ``aggregates`` of their rows."""
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"), *aggregates)
+    table = materialize(sizes.where(F.col("_rows") > setting(rows.sparkSession, HOT_KEY_ROWS)))
+    return HotKeys(table, list(on), table.count())
 
 
 def join_lookup(
@@ -40,19 +65,19 @@ def join_lookup(
     """Join possibly skewed ``rows`` with a table that has one row per key (inner, left, semi or anti).
 
     The lookup is counted and broadcast if it is small; a row that holds an array counts as ``entries_per_row``.
-    Otherwise only the lookup rows of the hot keys are broadcast, so the hot rows stay where they are, and the
-    remaining, evenly spread rows are shuffled.
+    Otherwise the lookup rows of the hot keys go to where the hot rows are, and the remaining, evenly spread rows are
+    shuffled.
     """
     on = list(on)
     lookup = materialize(lookup)
     if lookup.count() * entries_per_row <= setting(rows.sparkSession, BROADCAST_ROWS):
         return rows.join(F.broadcast(lookup), on, how)
     hot = hot_keys(rows, on)
-    if not hot:
+    if not hot.count:
         return join_evenly(rows, lookup, on, how)
-    ordinary_rows, hot_rows = split_on_keys(rows, on, hot)
-    _, hot_lookup = split_on_keys(lookup, on, hot)
-    return join_evenly(ordinary_rows, lookup, on, how).unionByName(hot_rows.join(F.broadcast(hot_lookup), on, how))
+    ordinary_rows, hot_rows = hot.split(rows)
+    _, hot_lookup = hot.split(lookup)
+    return join_evenly(ordinary_rows, lookup, on, how).unionByName(hot.join(hot_rows, hot_lookup, on, how))
 
 
 def join_evenly(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions import sql
 from tallyfold.functions.aggregates import VALUE, statistic
 from tallyfold.functions.blocks import SLOT, explode_cells, gather
-from tallyfold.operators.history import by_history_length
+from tallyfold.operators.history import Extent, by_history_length
 from tallyfold.operators.joins import join_evenly, join_lookup
 from tallyfold.operators.ordering import running_totals
 from tallyfold.panel import STATEMENTS, Panel
@@ -126,10 +126,10 @@ def history_quantiles(
             F.size(F.array_distinct("_sorted")).cast("bigint").alias("n_distinct"),
         )
 
-    def sorted_across_tasks(part: DataFrame) -> DataFrame:
+    def sorted_across_tasks(part: DataFrame, _: Extent) -> DataFrame:
         groups = [panel.key, SLOT]
         cells = explode_cells(part, F.col("_values"), [panel.key])
         return _quantiles_of_counts(_value_counts(cells, groups), groups, shares)
 
-    packed = rows.select(panel.key, gather(rows, measures).alias("_values"))
+    packed = rows.select(*panel.identity, gather(rows, measures).alias("_values"))
     return by_history_length(packed, sorted_in_place, sorted_across_tasks, panel)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions import sql
 from tallyfold.functions.scalars import days_between
 from tallyfold.operators.columns import null_non_finite
-from tallyfold.operators.history import by_history_length
+from tallyfold.operators.history import Extent, by_history_length
 from tallyfold.operators.joins import join_evenly
 from tallyfold.operators.ordering import row_numbers
 from tallyfold.panel import STATEMENTS, Panel
@@ -33,7 +33,7 @@ def over_history(
     def in_one_window(part: DataFrame) -> DataFrame:
         return part.withColumns(dict(columns(Window.partitionBy(panel.key).orderBy(*panel.oldest_first))))
 
-    def in_chunks(part: DataFrame) -> DataFrame:
+    def in_chunks(part: DataFrame, _: Extent) -> DataFrame:
         own_chunk = F.expr(f"_place div {chunk_rows}")
         last_borrower = F.expr(f"(_place + {lookback}) div {chunk_rows}")
         places = row_numbers(part.select(*panel.identity), [panel.key], panel.oldest_first, "_place")

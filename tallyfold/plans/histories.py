@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,14 @@ from tallyfold.functions.blocks import name_slots
 from tallyfold.functions.scalars import finite
 from tallyfold.operators.cadence import GAP_STATISTICS, cadence
 from tallyfold.operators.columns import null_non_finite
-from tallyfold.operators.custom import FeatureTransformer, History, Phase, apply_history_functions, assemble
+from tallyfold.operators.custom import (
+    FeatureTransformer,
+    History,
+    HistoryFunction,
+    Phase,
+    apply_history_functions,
+    assemble,
+)
 from tallyfold.operators.features import COMPARED_STATISTICS
 from tallyfold.operators.history import last_values, latest_rows, measure_stats
 from tallyfold.operators.joins import stack_named
@@ -103,7 +110,7 @@ def spread(history: History) -> Column:
 def entity_custom_agg(
     spark: SparkSession,
     data_dir: str,
-    functions: Mapping[str, Callable[[History], Column]] | None = None,
+    functions: Mapping[str, HistoryFunction] | None = None,
     measures: Sequence[str] = DELINQUENCY_MEASURES,
 ) -> DataFrame:
     """Run an analyst's named functions over each customer's ordered history; by default ``span`` and ``spread``."""
@@ -111,6 +118,26 @@ def entity_custom_agg(
     return apply_history_functions(Tables(spark, data_dir).raw(), measures, functions)
 
 
+def at_peak_delinquency(history: History) -> Column:
+    """The measure on the statement with the highest d_39, the latest of them if there are several."""
+    peak = history.measure("d_39")
+    return F.max_by(history.value, F.when(peak.isNotNull(), F.struct(peak, history.place)))
+
+
+def covariance_with_payment(history: History) -> Column:
+    """The sample covariance of the measure with p_1, over the statements that have both."""
+    return F.covar_samp(history.value, history.measure("p_1"))
+
+
+def entity_cross_measure_agg(
+    spark: SparkSession, data_dir: str, functions: Mapping[str, HistoryFunction] | None = None
+) -> DataFrame:
+    """Run an analyst's named functions that relate each continuous measure to others of the same statements."""
+    tables = Tables(spark, data_dir)
+    functions = functions or {"atpeak": at_peak_delinquency, "cov": covariance_with_payment}
+    return apply_history_functions(tables.raw(), tables.roles.continuous, functions)
+
+
 def statement_counts(statements: DataFrame, phase: Phase) -> DataFrame:
     """Every customer's number of statements."""
     return statements.groupBy(KEY).agg(F.count("*").alias("n_statements"))

@@ -69,6 +69,20 @@ SELECT customer_id, 'fe_group_spread_key_ID_' || measure, quantile_cont(x, 0.75)
 FROM {_DELINQUENCY_CELLS} GROUP BY ALL
 """
 
+_BESIDE_PEAK_AND_PAYMENT = raw_cells(
+    "(SELECT *, if(isfinite(d_39), d_39, NULL) AS peak, if(isfinite(p_1), p_1, NULL) AS payment FROM train_statements)",
+    CONTINUOUS,
+)
+
+ENTITY_CROSS_MEASURE_AGG = f"""
+SELECT customer_id, 'fe_group_atpeak_key_ID_' || measure AS feature,
+       last(x ORDER BY peak, s_2, row_id) FILTER (peak IS NOT NULL) AS feature_value
+FROM {_BESIDE_PEAK_AND_PAYMENT} GROUP BY ALL
+UNION ALL
+SELECT customer_id, 'fe_group_cov_key_ID_' || measure, covar_samp(x, payment)
+FROM {_BESIDE_PEAK_AND_PAYMENT} GROUP BY ALL
+"""
+
 CUSTOM_TRANSFORMER = f"""
 SELECT customer_id, count(*) AS n_statements, nullif(count(*) FILTER (d_39 >= 0.5), 0) AS n_high,
        max(s_2) FILTER (d_39 >= 0.5) AS last_high, max(d_42) - min(d_42) AS d_42_range

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tallyfold.functions.aggregates import EXACT_RECENCY, on_latest_row, statistic
+from tallyfold.functions.aggregates import RECENCY, on_latest_row, recent_mean, statistic
 from tallyfold.functions.blocks import feature_names, to_columns
 from tallyfold.operators import features
 from tallyfold.operators.cadence import cadence
+from tallyfold.operators.chunked import ChunkedFunction
 from tallyfold.operators.custom import apply_history_functions, assemble
 from tallyfold.operators.history import measure_stats
 from tallyfold.operators.quantiles import exact_summary
@@ -70,12 +71,16 @@ def test_features_take_one_shuffle_and_no_python(panel_rows):
 
 def test_a_long_history_is_reduced_before_it_is_shuffled(spark, long_history, as_if_huge):
     spark.conf.unset(BROADCAST_ROWS)
-    wanted = {"first": statistic("first"), "last": statistic("last"), "far_back": on_latest_row(EXACT_RECENCY)}
+    wanted = {"first": statistic("first"), "last": statistic("last"), "far_back": on_latest_row(32)}
     stats = measure_stats(long_history.checkpoint(), ["x"], wanted, PANEL)
-    assert tuple(stats.first()) == ("pooled", "x", 0, 99**2, (100 - EXACT_RECENCY) ** 2)
+    assert tuple(stats.first()) == ("pooled", "x", 0, 99**2, (100 - 32) ** 2)
     assert "Exchange hashpartitioning" not in executed_plan(stats).rpartition("partial_")[2]
-    with pytest.raises(ValueError, match="reach back"):
-        on_latest_row(EXACT_RECENCY + 1)
+
+
+def test_recent_features_reach_as_far_as_asked(long_history, any_size):
+    wanted = {"mean": recent_mean(40), "far_back": on_latest_row(77), "numbered": F.count(RECENCY)}
+    stats = measure_stats(long_history, ["x"], wanted, PANEL)
+    assert stats.first()[2:] == (np.mean(np.arange(60, 100) ** 2), 23**2, 77)
 
 
 def test_sequence_numbers_may_repeat_on_other_dates(long_history, as_if_huge):
@@ -142,15 +147,33 @@ def test_history_functions_see_ordered_values(long_history, any_size):
     assert found == approx({f"fe_group_{name}_key_ID_x": value for name, value in expected.items()})
 
 
+def weighted_by_place():
+    """The sum of each value times its place. A state holds the rows, the plain sum and the weighted sum."""
+    return ChunkedFunction(
+        step=lambda rows: (len(rows), np.nansum(rows, axis=0), np.arange(1, len(rows) + 1) @ np.nan_to_num(rows)),
+        merge=lambda a, b: (a[0] + b[0], a[1] + b[1], a[2] + b[2] + a[0] * b[1]),
+        finish=lambda state: state[2],
+    )
+
+
 def test_python_history_functions(panel_rows):
-    functions = {"weighted": lambda history: history.apply(lambda x: np.nansum(x * np.arange(1, len(x) + 1)))}
+    functions = {"weighted": weighted_by_place()}
     found = dict(apply_history_functions(panel_rows, ["x"], functions, PANEL).drop("feature").collect())
     assert found == {"ends on null": 37, "starts at zero": 12, "single": 7, "never known": 0}
 
 
-def test_python_functions_never_get_an_unbounded_history(long_history, as_if_huge):
-    with pytest.raises(ValueError, match="too long"):
-        apply_history_functions(long_history, ["x"], {"total": lambda history: history.apply(np.nansum)}, PANEL)
+def test_python_functions_get_bounded_chunks_in_order_at_any_size(long_history, any_size):
+    functions = {
+        "weighted": weighted_by_place(),
+        "chunk": ChunkedFunction(step=lambda rows: np.full(rows.shape[1], len(rows)), merge=np.maximum),
+        "product": lambda history: F.sum(history.value * history.measure("seq")),
+    }
+    found = apply_history_functions(long_history, ["x", "seq"], functions, PANEL, chunk_rows=8).drop("entity")
+    expected = {}
+    for measure, values in {"x": np.arange(100) ** 2, "seq": np.arange(100)}.items():
+        results = {"weighted": values @ np.arange(1, 101), "chunk": 8, "product": values @ np.arange(100)}
+        expected |= {features.group_feature(name, measure): value for name, value in results.items()}
+    assert dict(found.collect()) == expected
 
 
 def test_transformers_learn_their_phase_and_may_not_clash(panel_rows):

@@ -50,10 +50,21 @@ def test_a_large_lookup_is_not_broadcast(spark, as_if_huge):
     assert "Broadcast" not in executed_plan(joins.join_lookup(spark.range(50), spark.range(10), ["id"]))
 
 
-def test_hot_keys_beyond_the_listed_ones_lose_no_rows(spark, skewed, as_if_huge, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
-    ordinary, hot = joins.split_on_keys(skewed, ["key"], joins.hot_keys(skewed, ["key"]))
-    assert (ordinary.count(), hot.count()) == (200, 100)
+def test_a_null_key_can_be_hot(skewed, as_if_huge):
+    ordinary, hot = joins.hot_keys(skewed, ["key"]).split(skewed)
+    assert (ordinary.count(), hot.count()) == (100, 200)
+
+
+def test_hot_keys_too_many_to_broadcast_are_all_split(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(joins, "_KEYS_IN_BROADCAST", 2)
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    rows = spark.range(500, numPartitions=20).selectExpr("id", "struct(id % 10 as digit) as key")
+    lookup = spark.range(10).selectExpr("struct(id as digit) as key", "id as digit")
+    joined = joins.join_lookup(rows, lookup, ["key"])
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert "Broadcast" not in executed_plan(joined)
+    assert sorted((row.id, row.digit) for row in found) == [(n, n % 10) for n in range(500)]
+    assert all(len({row.task for row in found if row.digit == digit}) > 1 for digit in range(10))
 
 
 def test_stacking_fills_absent_columns(spark):
