@@ -23,6 +23,13 @@ def final_versions(lines: DataFrame, panel: Panel = STATEMENTS) -> DataFrame:
     return newest_rows(lines, [panel.key, panel.time], "line_id")
 
 
+def winning_lines(earlier: DataFrame, lines: DataFrame, panel: Panel = STATEMENTS) -> DataFrame:
+    """For each entity and date in ``lines``, the line sent last, be it one of these or of the ``earlier`` ones."""
+    keys = [panel.key, panel.time]
+    rivals = join_lookup(earlier, lines.select(*keys).distinct(), keys, "left_semi")
+    return final_versions(lines.unionByName(rivals), panel)
+
+
 def store_changes(store: DataFrame, lines: DataFrame, panel: Panel = STATEMENTS) -> DataFrame:
     """The lines that supersede what the store holds, with their ``origin``: 'inserted' or 'updated'.
 

@@ -31,12 +31,15 @@ def _store_split(raw: DataFrame, rules: Mapping[str, Rule], path: str, split: st
     texts = [name for name in TEXT_CODES if name in raw.columns]
     unknown = F.expr(" or ".join(["false", *(is_unknown_text(name, TEXT_CODES[name]) for name in texts)]))
     reported = raw.withColumn("_report", F.when(unknown, F.struct(*STATEMENTS.identity, *texts)))
-    parsed = materialize(denoise(reported, rules))
-
-    prepared = parsed.drop("_report")
-    narrowed = narrow(prepared, choose_storage(prepared, Roles.of(prepared.schema).measures))
-    mark_categorical(narrowed, CATEGORICAL).write.parquet(f"{path}/{split}")
-    parsed.where("_report is not null").select("_report.*").write.parquet(f"{path}/unknown_text/{split}")
+    parsed = denoise(reported, rules)
+    # As Parquet, the parsed rows can be read three times with only the columns that each reader needs.
+    with Folder.scratch(raw.sparkSession) as scratch:
+        parsed.write.parquet(scratch.path)
+        parsed = raw.sparkSession.read.schema(parsed.schema).parquet(scratch.path)
+        prepared = parsed.drop("_report")
+        narrowed = narrow(prepared, choose_storage(prepared, Roles.of(prepared.schema).measures))
+        mark_categorical(narrowed, CATEGORICAL).write.parquet(f"{path}/{split}")
+        parsed.where("_report is not null").select("_report.*").write.parquet(f"{path}/unknown_text/{split}")
     if split == "test":
         list_entities(raw.sparkSession.read.parquet(f"{path}/{split}")).write.parquet(f"{path}/test_customers")
 
@@ -134,9 +137,15 @@ def sorted_panel_export(spark: SparkSession, data_dir: str, output_dir: str | No
     return row_numbers(statements.select(*STATEMENTS.identity), [], order, "place")
 
 
-def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each categorical measure's levels with a stable index, which a level unseen in training lacks."""
-    tables = Tables(spark, data_dir)
-    train, test = (mark_categorical(tables.prepared(split), CATEGORICAL) for split in SPLITS)
+def category_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List each categorical measure's levels with a stable index, which a level unseen in training lacks.
+
+    Publishes both prepared splits with those measures marked, as a store for :func:`read_store` and later jobs.
+    """
+    tables, path = Tables(spark, data_dir), output_folder(spark, output_dir, "marked_statements")
+    marked = {split: mark_categorical(tables.prepared(split), CATEGORICAL) for split in SPLITS}
+    with Folder(spark, path).publishing() as staging:
+        concurrently(spark, lambda split: marked[split].write.parquet(f"{staging.path}/{split}"), SPLITS)
+    train, test = (read_store(spark, path, split) for split in SPLITS)
     levels = index_levels(train, test, Roles.of(train.schema).categorical)
     return levels.withColumn("code", F.col("code").cast("int"))

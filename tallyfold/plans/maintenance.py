@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.aggregates import statistic
+from tallyfold.functions.scalars import year_month
 from tallyfold.operators.history import measure_stats
-from tallyfold.operators.merging import changed_histories, initial_store, store_changes
+from tallyfold.operators.merging import changed_histories, final_versions, initial_store, store_changes, winning_lines
+from tallyfold.operators.sampling import rows_of_entities
 from tallyfold.panel import STATEMENTS
 from tallyfold.plans.ingest import store_feed
 from tallyfold.plans.inputs import KEY
-from tallyfold.session import output_folder
+from tallyfold.session import materialize, output_folder
 from tallyfold.sources.feed import accepted
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.tables import Tables
@@ -27,6 +29,11 @@ CURRENT_FEATURES = {
 }
 
 
+def _dated_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table by customer and date. It is laid out by month, as deliveries mostly concern the latest ones."""
+    return KeyedTable(spark, path, [KEY, STATEMENTS.time], period=year_month(STATEMENTS.time))
+
+
 def upsert_statements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a store with one row per customer and date, and return the store.
 
@@ -34,18 +41,19 @@ def upsert_statements(spark: SparkSession, data_dir: str, output_dir: str | None
     lines go to the quarantine under ``feed``.
     """
     tables, path = Tables(spark, data_dir), output_folder(spark, output_dir, "statement_store")
-    store = KeyedTable(spark, f"{path}/statements", [KEY, STATEMENTS.time])
+    store = _dated_table(spark, f"{path}/statements")
     if not store.exists():
         store.replace(initial_store(tables.raw("test")))
-    store.upsert(store_changes(store.read(), accepted(store_feed(tables, f"{path}/feed"))))
+    lines = accepted(store_feed(tables, f"{path}/feed"))
+    store.upsert(store_changes(store.read(near=lines), lines))
     return store.read().select(KEY, STATEMENTS.time, "origin", *tables.roles_of("test").measures)
 
 
 def refresh_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute the stored features of just the customers in the feed, and return the table.
 
-    The first run builds the table from the test statements. The feed holds all lines sent since these, so the result
-    equals a full rebuild.
+    The first run builds the table from the test statements. The winning line of every customer and date is kept
+    under ``lines``, so after deliveries in any order the result equals a full rebuild.
     """
     tables, path = Tables(spark, data_dir), output_folder(spark, output_dir, "feature_store")
 
@@ -58,5 +66,8 @@ def refresh_features(spark: SparkSession, data_dir: str, output_dir: str | None
     if not table.exists():
         table.replace(features(tables.raw("test"), refreshed=False))
     lines = accepted(store_feed(tables, f"{path}/feed"))
-    table.upsert(features(changed_histories(tables.raw("test"), lines), refreshed=True))
+    delivered = _dated_table(spark, f"{path}/lines")
+    delivered.upsert(winning_lines(delivered.read(near=lines), lines) if delivered.exists() else final_versions(lines))
+    all_their_lines = materialize(rows_of_entities(delivered.read(), lines))
+    table.upsert(features(changed_histories(tables.raw("test"), all_their_lines), refreshed=True))
     return table.read()

@@ -1,8 +1,9 @@
 """All-or-nothing output folders on any file system that Spark can write to.
 
 A job writes into a hidden staging folder, which becomes the next numbered version (``v000001``, ``v000002``, ...)
-only when everything is in place. Readers take the latest version, so a stopped run is never seen and a rerun never
-adds to an earlier result. Earlier versions are left for their owner to expire.
+only when everything is in place. A marker file is written last, as an object store may stop halfway through a rename.
+Readers take the latest marked version, so a stopped run is never seen and a rerun never adds to an earlier result.
+Earlier versions are left for their owner to expire.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.session import output_folder
+
+_MARKER = "_PUBLISHED"
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
@@ -30,6 +35,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.getFileStatus(self._location).isFile()
+
     def depth(self) -> int:
         """The number of names in the absolute path."""
         return self._files.makeQualified(self._location).depth()
@@ -48,20 +57,28 @@ class Folder:
         finally:
             stream.close()
 
-    def _version_numbers(self) -> list[int]:
+    def names(self) -> list[str]:
+        """The files and folders directly inside."""
         entries = self._files.listStatus(self._location) if self.exists() else []
-        names = [entry.getPath().getName() for entry in entries]
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v\d{6,}", name))
+        return [entry.getPath().getName() for entry in entries]
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def _version_numbers(self) -> list[int]:
+        return sorted(int(name[1:]) for name in self.names() if re.fullmatch(r"v\d{6,}", name))
 
     def _version(self, number: int) -> Folder:
         return self / f"v{number:06d}"
 
     def versions(self) -> Iterator[Folder]:
         """The published versions, latest first."""
-        return map(self._version, reversed(self._version_numbers()))
+        numbered = map(self._version, reversed(self._version_numbers()))
+        return (version for version in numbered if (version / _MARKER).exists())
 
     def is_published(self) -> bool:
-        return bool(self._version_numbers())
+        return any(self.versions())
 
     def latest(self) -> Folder:
         """The latest published version."""
@@ -78,10 +95,21 @@ class Folder:
             version = self._version(max(self._version_numbers(), default=0) + 1)
             if not self._files.rename(staging._location, version._location):
                 raise OSError(f"could not publish {version.path}")
+            version.write_text(_MARKER, "")
         except BaseException:
             self._files.delete(staging._location, True)
             raise
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Folder]:
+        """Yield a fresh folder inside the shared one, and remove it after the block."""
+        folder = cls(spark, output_folder(spark, None, "scratch"))
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._location, True)
+
 
 def publish_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Publish a table as Parquet and return it as read back."""

@@ -2,64 +2,160 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyfold.operators.joins import join_lookup, stack
+from tallyfold.operators.joins import stack
+from tallyfold.session import BROADCAST_ROWS, setting
 from tallyfold.sources.folders import Folder
 
+_MANIFEST = "table.json"
+_PARTITION = "table_partition"
+_WHOLE_TABLE = "all"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """Where the rows are. A table without ``buckets`` is small enough to be one partition."""
+
+    schema: dict
+    partitions: dict[str, str]
+    buckets: int = 0
+    changes: list[str] = field(default_factory=list)
+    changed_keys: int = 0
+
 
 class KeyedTable:
-    """Rows under keys that are never null, kept as a published snapshot followed by published sets of changes.
+    """Rows under keys that are never null, kept as partitions and a few pending sets of changes.
 
-    An upsert writes only the changed rows, and repeating it changes nothing, so a stopped job can simply run again.
-    After ``max_change_sets`` upserts the changes are folded into a new snapshot, which keeps reading cheap.
+    A partition holds one hash bucket of the keys within one ``period``, an expression over the keys such as their
+    month. An upsert writes only the changed rows. Once the pending keys are too many to broadcast, or come in more than
+    ``max_change_sets`` sets, they are merged into the partitions that they touch, and all others stay where they are.
+    Reading therefore never shuffles the stored rows. The buckets grow in number when a partition passes
+    ``partition_rows``. Repeating an upsert changes nothing, so a stopped job can simply run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_change_sets: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        period: Column | None = None,
+        max_change_sets: int = 32,
+        partition_rows: int = 4_000_000,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._keys = list(keys)
+        self._period = F.lit(_WHOLE_TABLE) if period is None else period
         self._max_change_sets = max_change_sets
+        self._partition_rows = partition_rows
 
     def exists(self) -> bool:
         return self._folder.is_published()
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, "snapshot")
+        with self._folder.publishing() as staging:
+            path = f"{staging.path}/snapshot"
+            rows.write.parquet(path)
+            manifest = _Manifest(rows.schema.jsonValue(), {_WHOLE_TABLE: path})
+            self._save(self._split_if_large(manifest, [path], staging), staging)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of all stored rows with their keys."""
-        self._publish(rows, "changes" if self.exists() else "snapshot")
-        if len(self._live_parts()) > self._max_change_sets:
-            self.replace(self.read())
-
-    def read(self) -> DataFrame:
-        """The current rows. They are not shuffled as long as the changed keys are few enough to broadcast."""
-        snapshot_path, *change_paths = self._live_parts()
-        snapshot = self._spark.read.parquet(snapshot_path)
-        if not change_paths:
-            return snapshot
-        changes = stack(
-            self._spark.read.schema(snapshot.schema).parquet(path).withColumn("_version", F.lit(version))
-            for version, path in enumerate(change_paths)
-        )
-        newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
-        versions = join_lookup(stack([snapshot, changes]), newest, self._keys, "left")
-        return versions.where(F.col("_version").eqNullSafe(F.col("_newest"))).select(*snapshot.columns)
-
-    def _publish(self, rows: DataFrame, kind: str) -> None:
+        if not self.exists():
+            return self.replace(rows)
+        manifest = self._load()
         with self._folder.publishing() as staging:
-            rows.write.parquet(f"{staging.path}/{kind}")
-
-    def _live_parts(self) -> list[str]:
-        """The paths of the latest snapshot and of the changes since, oldest first."""
-        changes: list[str] = []
-        for version in self._folder.versions():
-            if (version / "snapshot").exists():
-                return [f"{version.path}/snapshot", *reversed(changes)]
-            changes.append(f"{version.path}/changes")
-        raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+            path = f"{staging.path}/changes"
+            rows.write.parquet(path)
+            keys = manifest.changed_keys + self._scan(manifest, [path]).select(self._keys).distinct().count()
+            manifest = replace(manifest, changes=[*manifest.changes, path], changed_keys=keys)
+            if keys > setting(self._spark, BROADCAST_ROWS) or len(manifest.changes) > self._max_change_sets:
+                touched = self._touched(manifest, self._scan(manifest, manifest.changes))
+                manifest = self._rewrite(manifest, touched, f"{staging.path}/merged")
+                manifest = self._split_if_large(manifest, [manifest.partitions[name] for name in touched], staging)
+            self._save(manifest, staging)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. Given ``near``, partitions that can hold none of its keys are left out."""
+        manifest = self._load()
+        wanted = self._touched(manifest, near) if near is not None and manifest.buckets else manifest.partitions
+        stored = self._partitions(manifest, wanted)
+        if not manifest.changes:
+            return stored
+        changes = self._changes(manifest)
+        newest = F.broadcast(changes.groupBy(self._keys).agg(F.max("_version").alias("_newest")))
+        versions = stack([stored, changes]).join(newest, self._keys, "left")
+        return versions.where("_version <=> _newest").select(stored.columns)
+
+    def _scan(self, manifest: _Manifest, paths: Iterable[str]) -> DataFrame:
+        return self._spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+
+    def _partitions(self, manifest: _Manifest, names: Iterable[str]) -> DataFrame:
+        return self._scan(manifest, (manifest.partitions[name] for name in names if name in manifest.partitions))
+
+    def _changes(self, manifest: _Manifest) -> DataFrame:
+        numbered = enumerate(manifest.changes)
+        return stack(self._scan(manifest, [path]).withColumn("_version", F.lit(number)) for number, path in numbered)
+
+    def _partition_of(self, buckets: int) -> Column:
+        if not buckets:
+            return F.lit(_WHOLE_TABLE)
+        return F.concat_ws("-", self._period, F.pmod(F.xxhash64(*self._keys), F.lit(buckets)))
+
+    def _touched(self, manifest: _Manifest, rows: DataFrame) -> set[str]:
+        return {name for (name,) in rows.select(self._partition_of(manifest.buckets)).distinct().collect()}
+
+    def _rewrite(self, manifest: _Manifest, names: set[str], path: str) -> _Manifest:
+        """Write the named partitions anew with all pending changes, in one shuffle."""
+        rows = stack([self._partitions(manifest, names), *([self._changes(manifest)] if manifest.changes else [])])
+        rows = rows.withColumn(_PARTITION, self._partition_of(manifest.buckets)).repartition(_PARTITION)
+        if manifest.changes:
+            newest = F.max("_version").over(Window.partitionBy(_PARTITION, *self._keys))
+            rows = rows.withColumn("_newest", newest).where("_version <=> _newest").drop("_version", "_newest")
+        rows.write.parquet(path, partitionBy=_PARTITION)
+        prefix = f"{_PARTITION}="
+        folders = [name for name in Folder(self._spark, path).names() if name.startswith(prefix)]
+        untouched = {name: place for name, place in manifest.partitions.items() if name not in names}
+        written = {name.removeprefix(prefix): f"{path}/{name}" for name in folders}
+        return _Manifest(manifest.schema, untouched | written, manifest.buckets)
+
+    def _split_if_large(self, manifest: _Manifest, written: Sequence[str], staging: Folder) -> _Manifest:
+        """Lay the table out in half-full partitions if a written one is too large. That needs it to double again."""
+        sizes = self._scan(manifest, written).groupBy(self._partition_of(manifest.buckets).alias(_PARTITION)).count()
+        if (sizes.agg(F.max("count")).first()[0] or 0) <= self._partition_rows:
+            return manifest
+        periods = self._partitions(manifest, manifest.partitions).groupBy(self._period.alias(_PARTITION)).count()
+        buckets = math.ceil(2 * periods.agg(F.max("count")).first()[0] / self._partition_rows)
+        if buckets <= manifest.buckets:
+            return manifest
+        return self._rewrite(replace(manifest, buckets=buckets), set(manifest.partitions), f"{staging.path}/split")
+
+    def _save(self, manifest: _Manifest, staging: Folder) -> None:
+        """Paths are saved from the table's folder, and those of the version itself from ``.``."""
+
+        def relative(path: str) -> str:
+            own = path.removeprefix(staging.path)
+            return f".{own}" if own != path else path.removeprefix(f"{self._folder.path}/")
+
+        partitions = {name: relative(path) for name, path in manifest.partitions.items()}
+        saved = replace(manifest, partitions=partitions, changes=list(map(relative, manifest.changes)))
+        staging.write_text(_MANIFEST, json.dumps(vars(saved)))
+
+    def _load(self) -> _Manifest:
+        version = self._folder.latest()
+
+        def absolute(path: str) -> str:
+            return version.path + path[1:] if path.startswith("./") else f"{self._folder.path}/{path}"
+
+        saved = _Manifest(**json.loads(version.read_text(_MANIFEST)))
+        partitions = {name: absolute(path) for name, path in saved.partitions.items()}
+        return replace(saved, partitions=partitions, changes=list(map(absolute, saved.changes)))

@@ -9,24 +9,27 @@ from pyspark.sql.types import StructType
 
 from tallyfold.sources.folders import Folder
 
+BATCH_BYTES = 16 << 30
 
-def watch_folder(spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
+def watch_folder(spark: SparkSession, path: str, schema: str | StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder. A batch is one file, or files of at most ``batch_bytes``."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
-def replay(spark: SparkSession, path: str, work_dir: str, batches: int = 3) -> DataFrame:
-    """Stream a Parquet table in about so many batches.
 
-    A table of many files is read in place. One with too few is first cut, in its stored order, into files under
-    ``work_dir``. That is done once, so a resumed stream finds the same files again.
+def replay(
+    spark: SparkSession, path: str, work_dir: str, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream a Parquet table in batches of at most ``batch_bytes``, and a small one in about so many ``batches``.
+
+    A folder of files is read in place. A stream cannot read a lone file, nor part of one, so that is first cut, in its
+    stored order, into files under ``work_dir``. That is done once, so a resumed stream finds the same files again.
     """
-    table = spark.read.parquet(path)
-    if len(table.inputFiles()) < batches:
+    table, source = spark.read.parquet(path), Folder(spark, path)
+    if source.is_file():
         pieces = Folder(spark, work_dir)
         if not pieces.is_published():
             with pieces.publishing() as staging:
                 table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(staging.path)
-        path = pieces.latest().path
-        table = spark.read.schema(table.schema).parquet(path)
-    return watch_folder(spark, path, table.schema, max(1, len(table.inputFiles()) // batches))
+        source = pieces.latest()
+    return watch_folder(spark, source.path, table.schema, min(batch_bytes, source.size() // batches + 1))

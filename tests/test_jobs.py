@@ -8,12 +8,13 @@ from pyspark.errors import AnalysisException
 
 from tallyfold.cli import main
 from tallyfold.operators.narrowing import widen
+from tallyfold.panel import Roles
 from tallyfold.plans import feature_tables, ingest, maintenance, maintenance_sql, scoring
 from tallyfold.plans.inputs_sql import BOTH_SPLITS, prepared_rows
 from tallyfold.sources.csv import write_csv
 from tallyfold.sources.feed import quarantined
 from tallyfold.sources.tables import Tables
-from tallyfold.statements import SPLITS
+from tallyfold.statements import CATEGORICAL, SPLITS
 from tests.compare import assert_matches_sql, duck, frame, query, read_csv_parts
 
 SINGLE_PRECISION = 1e-7
@@ -66,18 +67,36 @@ def test_dropped_measures_give_no_features(spark, awkward_dir, tmp_path):
     assert len(names) == 2 * 17 + 1 + 21 + 2
 
 
-def test_upserts_depend_on_neither_order_nor_repetition(spark, awkward_dir, tmp_path):
-    for number, lines in enumerate(["line_id >= 21", "line_id < 21", "true"]):
-        delivery = tmp_path / f"delivery-{number}"
+def deliveries(tables_dir, folder, *conditions):
+    """A folder of tables for each condition, whose feed holds only the lines that meet it."""
+    for number, lines in enumerate(conditions):
+        delivery = folder / f"delivery-{number}"
         delivery.mkdir()
-        shutil.copy(f"{awkward_dir}/test_statements.parquet", delivery)
-        duck(awkward_dir).sql(f"COPY (FROM statement_feed WHERE {lines}) TO '{delivery}/statement_feed.parquet'")
-        store = maintenance.upsert_statements(spark, str(delivery), str(tmp_path / "store"))
+        shutil.copy(f"{tables_dir}/test_statements.parquet", delivery)
+        duck(tables_dir).sql(f"COPY (FROM statement_feed WHERE {lines}) TO '{delivery}/statement_feed.parquet'")
+        yield str(delivery)
+
+
+def test_upserts_depend_on_neither_order_nor_repetition(spark, awkward_dir, tmp_path):
+    for number, delivery in enumerate(deliveries(awkward_dir, tmp_path, "line_id >= 21", "line_id < 21", "true")):
+        store = maintenance.upsert_statements(spark, delivery, str(tmp_path / "store"))
         if number > 0:
             assert_matches_sql(store, maintenance_sql.UPSERT_STATEMENTS, awkward_dir)
     assert spark.read.parquet(f"{tmp_path}/store/statements/v000004/changes").count() == 0
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_refreshes_by_separate_deliveries_equal_a_rebuild(spark, awkward_dir, tmp_path, order):
+    for delivery in deliveries(awkward_dir, tmp_path, *["line_id % 2 = 0", "line_id % 2 = 1"][::order]):
+        table = maintenance.refresh_features(spark, delivery, str(tmp_path / "store"))
+    assert_matches_sql(table, maintenance_sql.REFRESH_FEATURES, awkward_dir)
+
+
+def test_later_jobs_read_the_categorical_marks(spark, awkward_dir, tmp_path):
+    ingest.category_levels(spark, awkward_dir, str(tmp_path))
+    assert set(Roles.of(ingest.read_store(spark, str(tmp_path), "test").schema).categorical) == set(CATEGORICAL)
+
+
 def test_a_second_refresh_changes_nothing_and_writes_only_changed_customers(spark, awkward_dir, tmp_path):
     maintenance.refresh_features(spark, awkward_dir, str(tmp_path))
     table = maintenance.refresh_features(spark, awkward_dir, str(tmp_path))
