@@ -43,7 +43,8 @@ def statements_out_of_range(
 ) -> DataFrame:
     """The statements that a histogram of the measure leaves out, because it is missing or outside the range."""
     tables, value = Tables(spark, data_dir), F.col(measure)
-    left_out = tables.per_split(tables.raw).where(value.isNull() | ~value.between(low, high))
+    # NaN is asked for by name. Parquet's statistics ignore it, so a range alone could skip its row group.
+    left_out = tables.per_split(tables.raw).where(value.isNull() | F.isnan(value) | ~value.between(low, high))
     return left_out.select("split", *STATEMENTS.identity, year_month(STATEMENTS.time).alias("year_month"), measure)
 
 

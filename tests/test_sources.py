@@ -12,7 +12,7 @@ from tallyfold.sources.csv import read_csv, read_csv_tree, read_statement_csv, w
 from tallyfold.sources.folders import Folder, publish_table
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.sources.models import load_model
-from tests.compare import frame, rows_by
+from tests.compare import executed_plan, frame, rows_by
 
 
 def test_csv_round_trip_is_lossless(spark, tmp_path):
@@ -46,14 +46,24 @@ def test_statement_files_need_neither_lower_case_nor_row_ids(spark, tmp_path):
     assert in_order == [("b", "-1", inf), ("a", None, 2)]
 
 
+def test_generated_row_ids_follow_file_names_not_sizes(spark, tmp_path):
+    for name, numbers in {"part-1.csv": range(3), "part-2.csv": range(3, 400), "part-3.csv": range(400, 420)}.items():
+        (tmp_path / name).write_text("customer_id,s_2,b_1\n" + "".join(f"a,2024-01-01,{n}\n" for n in numbers))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    rows = read_statement_csv(session, str(tmp_path)).where("b_1 <> 5")
+    assert sorted(rows.select("row_id", "b_1").collect()) == [(n, n) for n in range(420) if n != 5]
+
+
 def test_tree_reader_names_files_from_its_root(spark, tmp_path):
     root = tmp_path / "scores.csv" / "my scores"
-    for name in ("a.csv", "deep/b+c 100%.csv", "deep/notes.txt"):
+    for name in ("a.csv", "deep/b+c 100%.csv", "deep/notes.txt", "loud.CSV", "odd.csv/a.csv"):
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text("x\n1\n")
     write_csv(frame(spark, "x int", [(2,), (3,)]), str(root / "written.csv"))
     found = sorted(map(tuple, read_csv_tree(spark, str(root), "x int").collect()))
-    assert found == [(1, "a.csv"), (1, "deep/b+c 100%.csv"), (2, "written.csv"), (3, "written.csv")]
+    assert found == [(1, "a.csv"), (1, "deep/b+c 100%.csv"), (1, "odd.csv/a.csv"), *((n, "written.csv") for n in (2, 3))]
 
 
 def test_a_failed_write_leaves_the_last_result_in_place(spark, tmp_path):
@@ -74,7 +84,27 @@ def test_keyed_table_keeps_the_newest_row_across_compaction(spark, tmp_path, any
         table.upsert(frame(spark, "key int, value string", changes.items()))
         expected |= changes
         assert {key: row.value for key, row in rows_by(table.read(), "key").items()} == expected
-    assert sorted(path.parent.name for path in tmp_path.glob("*/snapshot")) == ["v000001", "v000005"]
+    assert [path.parent.name for path in tmp_path.glob("*/snapshot")] == ["v000001"] and any(tmp_path.glob("*/merged"))
+
+
+def test_a_large_keyed_table_rewrites_only_touched_partitions(spark, tmp_path, as_if_huge):
+    schema, expected = "key int, month int, value string", {(key, month): "old" for key in range(30) for month in (1, 2)}
+    table = KeyedTable(spark, str(tmp_path), ["key", "month"], period=F.col("month"), partition_rows=20)
+    for changes in (expected, {(0, 2): "new", (1, 2): "new", (0, 3): "new"}, {(5, 1): "pending"}):
+        table.upsert(frame(spark, schema, [(*key, value) for key, value in changes.items()]))
+        expected = expected | changes
+    assert {key: row.value for key, row in rows_by(table.read(), "key", "month").items()} == expected
+    assert len(list(tmp_path.glob("v000001/split/*=*"))) == 6
+    assert {path.name.partition("=")[2][0] for path in tmp_path.glob("*/merged/*=*")} == {"2", "3"}
+    assert "Exchange" not in executed_plan(table.read()).partition("BroadcastExchange")[0]
+    assert 0 < table.read(near=frame(spark, schema, [(7, 1, None)])).count() < 20
+
+
+def test_a_half_published_version_is_ignored(spark, tmp_path):
+    publish_table(spark.range(3), str(tmp_path))
+    spark.range(1).write.parquet(str(tmp_path / "v000002"))
+    assert Folder(spark, str(tmp_path)).latest().path.endswith("v000001")
+    assert publish_table(spark.range(5), str(tmp_path)).count() == 5
 
 
 def test_a_manifest_cannot_call_arbitrary_code(spark, tmp_path):
