@@ -12,7 +12,7 @@ from tallyfold.functions.aggregates import VALUE
 from tallyfold.functions.blocks import SLOT, at_slot, name_every_slot, name_slots, to_cells
 from tallyfold.functions.scalars import year_month
 from tallyfold.operators.columns import null_non_finite, present
-from tallyfold.operators.joins import join_evenly
+from tallyfold.operators.joins import join_evenly, stack
 from tallyfold.operators.moments import column_moments
 from tallyfold.operators.quantiles import exact_summary
 from tallyfold.panel import STATEMENTS, Panel
@@ -20,17 +20,32 @@ from tallyfold.session import materialize, small_frame
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# A KLL sketch of this size misplaces a quantile by about 0.02% of the values.
-_QUANTILE_SKETCH_SIZE = 16384
+# A KLL sketch of this size misplaces a quantile by under 0.04% of the values 99 times in 100. Half the size would let
+# one of several hundred estimates pass 0.1% too often.
+_QUANTILE_SKETCH_SIZE = 8192
 # A HyperLogLog sketch with 2^14 registers has a standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
+# A task merges this many sketches. Three stages of it take in two million partitions.
+_SKETCHES_PER_MERGE = 128
 
 
-def _aggregate_each(rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], str]) -> DataFrame:
-    """Run the same SQL aggregates over the present values of each column, and give one row per ``measure``."""
+def _aggregate_each(
+    rows: DataFrame, columns: Sequence[str], aggregates: Callable[[str], str], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Run the same SQL aggregates over the present values of each column, and give a row per group and ``measure``."""
     structs = ", ".join(f"struct({sql.literal(name)} as measure, {aggregates(sql.quoted(name))})" for name in columns)
-    summary = null_non_finite(rows.select(*columns)).agg(F.expr(f"array({structs})").alias("_columns"))
-    return summary.select(F.inline_outer("_columns"))
+    grouped = null_non_finite(rows.select(*groups, *columns)).groupBy(*groups)
+    return grouped.agg(F.expr(f"array({structs})").alias("_columns")).select(*groups, F.inline_outer("_columns"))
+
+
+def _sketch_each(rows: DataFrame, columns: Sequence[str], sketch: Callable[[str], str], merge: str) -> DataFrame:
+    """Each column's ``n_values`` and ``sketch``. Neighbouring partitions are merged first, then ever wider circles."""
+    circles = rows.withColumn("_circle", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}"))
+    sketches = _aggregate_each(circles, columns, lambda x: f"count({x}) n_values, {sketch(x)} sketch", ["_circle"])
+    merged = F.sum("n_values").alias("n_values"), F.expr(merge).alias("sketch")
+    wider = sketches.groupBy("measure", F.expr(f"_circle div {_SKETCHES_PER_MERGE}")).agg(*merged)
+    without_rows = small_frame(rows.sparkSession, [(name, 0) for name in columns], "measure string, n_values bigint")
+    return stack([wider, without_rows]).groupBy("measure").agg(*merged)
 
 
 def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -42,10 +57,11 @@ def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def sketch_quantiles(rows: DataFrame, measures: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Estimate percentiles of each numeric measure in one pass that shuffles only fixed-size sketches."""
-    sketches = _aggregate_each(
+    sketches = _sketch_each(
         rows,
         measures,
-        lambda x: f"count({x}) as n_values, kll_sketch_agg_double(double({x}), {_QUANTILE_SKETCH_SIZE}) as sketch",
+        sketch=lambda x: f"kll_sketch_agg_double(double({x}), {_QUANTILE_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})",
     )
     shares = sql.array_of([percent / 100 for percent in percents], "double")
     estimates = F.expr(f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), null)")
@@ -57,12 +73,13 @@ def sketch_quantiles(rows: DataFrame, measures: Sequence[str], percents: Sequenc
 
 def sketch_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Estimate the number of distinct values of each column in one pass that shuffles only fixed-size sketches."""
-
-    def aggregates(x: str) -> str:
-        sketch = f"hll_sketch_agg(if({x} is null, null, xxhash64({x})), {_DISTINCT_SKETCH_BITS})"
-        return f"count({x}) as n_values, hll_sketch_estimate({sketch}) as estimate"
-
-    return _aggregate_each(rows, columns, aggregates).withColumnRenamed("measure", "column_name")
+    sketches = _sketch_each(
+        rows,
+        columns,
+        sketch=lambda x: f"hll_sketch_agg(if({x} is null, null, xxhash64({x})), {_DISTINCT_SKETCH_BITS})",
+        merge="hll_union_agg(sketch)",
+    )
+    return sketches.selectExpr("measure as column_name", "n_values", "hll_sketch_estimate(sketch) as estimate")
 
 
 def constant_measures(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -131,9 +148,14 @@ def pure_tails(
 
 
 def repeated_keys(rows: DataFrame, measures: Sequence[str], panel: Panel = STATEMENTS) -> DataFrame:
-    """The entities and dates that have several rows, and in how many different versions of the measures."""
+    """The entities and dates that have several rows, and in how many different versions of the measures.
+
+    Versions are told apart by 96 bits of hash, so no measure is shuffled.
+    """
+    # A hash skips nulls, so their places are hashed too.
+    hashed = ", ".join(f"{name}, {name} is null" for name in map(sql.quoted, measures))
     first, last = f"first_{panel.sequence}", f"last_{panel.sequence}"
-    versions = rows.groupBy(panel.key, panel.time, *measures).agg(
+    versions = rows.groupBy(panel.key, panel.time, F.expr(f"xxhash64({hashed})"), F.expr(f"hash({hashed})")).agg(
         F.count("*").alias("n_rows"), F.min(panel.sequence).alias(first), F.max(panel.sequence).alias(last)
     )
     keys = versions.groupBy(panel.key, panel.time).agg(

@@ -4,10 +4,11 @@ import numpy as np
 from pyspark.sql import functions as F
 from pytest import approx
 
+from tallyfold.operators import profiling
 from tallyfold.operators.profiling import sketch_distinct_counts, sketch_quantiles
 from tallyfold.plans import profiles
 from tallyfold.plans.inputs_sql import BOTH_SPLITS
-from tests.compare import query
+from tests.compare import executed_plan, query
 
 
 def statements(data_dir):
@@ -37,9 +38,18 @@ def test_distinct_counts_of_every_column(spark, awkward_dir):
         assert row.estimate == approx(values.nunique(), rel=0.05)
 
 
-def test_sketches_of_far_more_values_than_they_hold(spark):
+def test_sketches_of_far_more_values_than_they_hold_are_merged_in_stages(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "_SKETCHES_PER_MERGE", 3)
     count = 1_000_003
-    rows = spark.range(count, numPartitions=5).select((F.col("id") * 7919 % count).cast("double").alias("x"))
-    for row in sketch_quantiles(rows, ["x"], [1, 25, 50, 75, 99]).collect():
-        assert row.estimate / count == approx(row.pct / 100, abs=0.001)
-    assert sketch_distinct_counts(rows, ["x"]).first().estimate == approx(count, rel=0.05)
+    rows = spark.range(count, numPartitions=40).select((F.col("id") * 7919 % count).cast("double").alias("x"))
+    quantiles, distinct = sketch_quantiles(rows, ["x"], [1, 25, 50, 75, 99]), sketch_distinct_counts(rows, ["x"])
+    for row in quantiles.collect():
+        assert row.estimate / count == approx(row.pct / 100, abs=0.001) and row.n_values == count
+    assert distinct.first().estimate == approx(count, rel=0.05)
+    assert "SinglePartition" not in executed_plan(quantiles) + executed_plan(distinct)
+
+
+def test_sketches_of_no_rows(spark):
+    rows = spark.range(0).selectExpr("double(id) as x")
+    assert sketch_quantiles(rows, ["x"], [50]).collect() == [("x", 50, 0, None)]
+    assert sketch_distinct_counts(rows, ["x"]).collect() == [("x", 0, 0)]
