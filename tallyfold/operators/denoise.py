@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,11 +14,14 @@ from tallyfold.functions.aggregates import VALUE
 from tallyfold.functions.blocks import SLOT, name_slots, to_cells
 from tallyfold.operators.columns import present
 from tallyfold.panel import STATEMENTS, Panel, Roles
+from tallyfold.session import small_frame
 from tallyfold.statements import CODES_BELOW_ZERO, CODES_PER_UNIT, TEXT_CODES
 
 MISSING_CODE = -1
 # Lifts a value that floating-point division left just below its step.
 _ROUNDING_SLACK = 1e-6
+# Lets a value with the greatest possible noise fit, however the subtraction rounds.
+_NOISE_SLACK = 1e-9
 
 TextCodes = Mapping[str | None, int]
 
@@ -130,3 +133,37 @@ def audit_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
         F.max(VALUE).alias("max_value"),
     )
     return name_slots(ranges, measures)
+
+
+def discover_rules(
+    rows: DataFrame, measures: Sequence[str], max_divisor: int = 78, noise: float = 0.01, min_percent: int = 99
+) -> DataFrame:
+    """Propose a rule for each numeric measure that is really whole-number codes plus up to ``noise``.
+
+    ``divisor`` is the smallest at which ``min_percent`` of the ``n_values`` lie that close above a step. ``n_fitting``
+    values do, on ``n_codes`` codes, of which the lowest is ``shift`` below zero. All four are null without such a
+    divisor. One pass tries all divisors side by side, and a second reads the codes of the measures that have one.
+    """
+
+    def code(divisor: int | str) -> str:
+        return f"try_cast(floor({VALUE} * {divisor} + {sql.literal(_ROUNDING_SLACK)}) as int)"
+
+    def fits(divisor: int | str) -> str:
+        return f"{VALUE} - {code(divisor)} / {divisor} <= {sql.literal(noise + _NOISE_SLACK)}"
+
+    tried = range(1, max_divisor + 1)
+    fitting = F.expr(f"array({', '.join(f'count_if({fits(divisor)})' for divisor in tried)})").alias("fitting")
+    counts = to_cells(rows, measures).groupBy(SLOT).agg(F.count(VALUE).alias("n_values"), fitting)
+    proposals = dict.fromkeys(measures, (0, None, None))
+    for slot, n_values, n_fitting in counts.where("n_values > 0").collect():
+        enough = ((divisor, n) for divisor, n in zip(tried, n_fitting) if 100 * n >= min_percent * n_values)
+        proposals[measures[slot]] = (n_values, *next(enough, (None, None)))
+
+    divisors = {measure: divisor for measure, (_, divisor, _) in proposals.items() if divisor}
+    chosen = f"get({sql.array_of(divisors.values(), 'int')}, {SLOT})"
+    codes = to_cells(rows, list(divisors)).where(fits(chosen)).selectExpr(SLOT, f"bigint({code(chosen)}) as code")
+    shifts = codes.groupBy(SLOT).agg(F.expr("greatest(-min(code), 0) as shift"), F.expr("count(distinct code) n_codes"))
+    schema = "measure string, n_values bigint, divisor int, n_fitting bigint"
+    listed = small_frame(rows.sparkSession, [(measure, *found) for measure, found in proposals.items()], schema)
+    described = listed.join(name_slots(shifts, list(divisors)), "measure", "left")
+    return described.select("measure", "n_values", "divisor", "shift", "n_fitting", "n_codes")

@@ -25,17 +25,20 @@ from tallyfold.sources.models import save_model
 from tallyfold.sources.tables import Tables
 
 
-def assemble_features(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = ("b_1", "d_39", "p_2")
-) -> DataFrame:
-    """A compact table to explore: how each customer's latest values compare with their past, and their rhythm."""
+def assemble_features(spark: SparkSession, data_dir: str, measures: Sequence[str] = ()) -> DataFrame:
+    """A table to explore: how each customer's latest values compare with their past, and their billing rhythm.
+
+    It covers all continuous measures unless some are chosen.
+    """
+    tables = Tables(spark, data_dir)
+    measures = measures or tables.roles.continuous
     compared = [*group_statistics(measures, SUMMARY_STATISTICS), *last_comparisons(measures, ["mean"])]
     transformers = [
         lambda statements, _: measure_features(statements, compared),
         lambda statements, _: order_features(statements, measures),
         lambda statements, _: cadence_features(statements, windows=(), recent=()),
     ]
-    return to_columns(assemble(Tables(spark, data_dir).prepared(), transformers, "fit"))
+    return to_columns(assemble(tables.prepared(), transformers, "fit"))
 
 
 def _publish_features(features: DataFrame, model: HistoryFeaturesModel, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`tallyfold.plans.feature_tables`, stated in DuckDB SQL."""
 
-from tallyfold.plans.inputs_sql import IS_CATEGORICAL, LABELS, PREPARED_STATS, cadence, each, rolling_gaps
+from tallyfold.plans.inputs_sql import CONTINUOUS, IS_CATEGORICAL, LABELS, PREPARED_STATS, cadence, each, rolling_gaps
 
 _COMPARED = ("first", "mean", "std", "max", "min")
 _SPREAD = ("max", "min", "mean", "std")
@@ -51,15 +51,16 @@ _COMPACT_COLUMNS = """
     CASE WHEN abs({m}.mean_value) > 1e-12 THEN {m}.latest / {m}.mean_value END AS fe_group_key_ID_lastmean_div_{m}"""
 _ORDER_COLUMNS = """
     list_median({m}.recent) AS fe_group_median_key_ID_{m}, list_unique({m}.recent) AS fe_group_nunique_key_ID_{m}"""
-_COMPACT_MEASURES = ("b_1", "d_39", "p_2")
 
 COMPACT_FEATURES = f"""
 WITH stats AS (SELECT * FROM {PREPARED_STATS} WHERE split = 'train')
-SELECT customer_id, {each(_COMPACT_COLUMNS, _COMPACT_MEASURES)}, {each(_ORDER_COLUMNS, _COMPACT_MEASURES)},
+SELECT customer_id, {each(_COMPACT_COLUMNS, CONTINUOUS)}, {each(_ORDER_COLUMNS, CONTINUOUS)},
        n_dates AS fe_transaction_num, full_history AS fe_is_transaction_num_over_13,
        {each("gap_{m} AS fe_transaction_days_{m}", _SPREAD)}
 FROM ({cadence("train_statements")})
-{each("JOIN (SELECT * FROM stats WHERE measure = '{m}') {m} USING (customer_id)", _COMPACT_MEASURES, " ")}
+JOIN (
+    SELECT customer_id, {each("any_value(stats) FILTER (measure = '{m}') AS {m}", CONTINUOUS)} FROM stats GROUP BY 1
+) USING (customer_id)
 """
 
 TRAINING_FEATURES = f"SELECT * FROM ({_history_features('train')}) SEMI JOIN {LABELS} USING (customer_id)"

@@ -6,11 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.operators.denoise import Rule, audit_rules
+from tallyfold.operators.denoise import Rule, audit_rules, discover_rules
 from tallyfold.operators.labels import attach_labels, rate_by_history_length
 from tallyfold.operators.profiling import describe, histograms, pure_tails, sketch_distinct_counts, sketch_quantiles
 from tallyfold.panel import STATEMENTS
 from tallyfold.plans.inputs import KEY, LABEL
+from tallyfold.session import materialize, output_folder
+from tallyfold.sources.folders import publish_table
 from tallyfold.sources.tables import Tables
 
 # Steps that the histograms suggest for two measures that have no rule yet.
@@ -40,6 +42,15 @@ def quantization_audit(
     return audit_rules(tables.raw(), {**tables.rules, **candidates})
 
 
+def discover_denoise_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the raw measures that are codes blurred by noise, and publish their rules as a table for the ingest job."""
+    tables = Tables(spark, data_dir)
+    proposals = materialize(discover_rules(tables.raw(), tables.roles.numeric))
+    rules = proposals.selectExpr("measure", "divisor", "try_cast(shift as int) as shift").dropna()
+    publish_table(rules, output_folder(spark, output_dir, "denoise_rules"))
+    return proposals
+
+
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric measure of the training statements, with exact quartiles."""
     tables = Tables(spark, data_dir)

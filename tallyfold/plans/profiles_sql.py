@@ -56,3 +56,17 @@ SELECT measure, threshold,
         WHERE test.measure = tails.measure AND x > threshold) AS n_test_customers
 FROM tails
 """
+
+DISCOVERED_RULES = f"""
+WITH cells AS (SELECT measure, x FROM {raw_cells("train_statements", NUMERIC)}),
+totals AS (SELECT measure, count(x) AS n_values FROM cells GROUP BY measure),
+fits AS (
+    SELECT measure, divisor, greatest(-min(k), 0)::BIGINT AS shift, count(*) AS n_fitting, count(DISTINCT k) AS n_codes
+    FROM (SELECT *, floor(x * divisor + 1e-6) AS k FROM cells, range(1, 79) tried(divisor))
+    WHERE k BETWEEN -2147483648 AND 2147483647 AND x - k / divisor <= 1e-2 + 1e-9
+    GROUP BY measure, divisor
+)
+SELECT totals.*, divisor, shift, n_fitting, n_codes
+FROM totals LEFT JOIN fits ON fits.measure = totals.measure AND 100 * n_fitting >= 99 * n_values
+QUALIFY row_number() OVER (PARTITION BY totals.measure ORDER BY divisor) = 1
+"""
