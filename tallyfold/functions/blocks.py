@@ -8,7 +8,7 @@ vector that may hold nulls. Everything here finds a feature by name, be it a pla
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby, repeat
 from typing import NamedTuple
 
@@ -77,13 +77,16 @@ def gather(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(pieces[0] if pieces else sql.array_of([], "double"))
 
 
-def to_columns(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Select the named features, or everything, as plain columns of their own types."""
+def to_columns(
+    rows: DataFrame, names: Sequence[str] | None = None, types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Select the named features, or everything, as plain columns of the given ``types``, or else of their own."""
     places = members(rows)
 
     def column(name: str) -> str:
         block, index, kind = places[name]
-        return f"cast({sql.quoted(block)}[{index}] as {kind}) as {sql.quoted(name)}" if block else sql.quoted(name)
+        value, wanted = f"{sql.quoted(block)}[{index}]" if block else sql.quoted(name), (types or {}).get(name, kind)
+        return f"cast({value} as {wanted}) as {sql.quoted(name)}" if block or wanted != kind else value
 
     return rows.selectExpr(*map(column, places if names is None else names))
 

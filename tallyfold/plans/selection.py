@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.blocks import FEATURE_PREFIX, feature_names, to_columns
@@ -13,6 +13,7 @@ from tallyfold.operators.columns import pick_columns
 from tallyfold.operators.features import SUMMARY_STATISTICS, group_feature, measure_features, summary_features
 from tallyfold.operators.importance import mean_importances, merge_selections, roll_up, top_features
 from tallyfold.operators.joins import stack_named
+from tallyfold.operators.loss_change import loss_changes
 from tallyfold.operators.metrics import rank_scores
 from tallyfold.operators.sampling import rows_of_entities, sample_entities, stratified_folds
 from tallyfold.operators.selection import GainSelector, lasso_coefficients, null_rates
@@ -28,8 +29,9 @@ from tallyfold.plans.inputs import (
     trainable_customers,
 )
 from tallyfold.session import concurrently, materialize, output_folder, small_frame
-from tallyfold.sources.csv import publish_csv
-from tallyfold.sources.folders import publish_table
+from tallyfold.sources.csv import publish_csv, write_csv
+from tallyfold.sources.folders import Folder, publish_table
+from tallyfold.sources.models import save_model
 from tallyfold.sources.tables import Tables
 
 # Measures that earlier experiments found to carry next to nothing.
@@ -86,6 +88,31 @@ def loss_change_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensemble.loss_changes(materialize(for_customers(ensemble.features(tables.prepared()), tables.labels)))
 
 
+def trained_loss_importance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(balanced=False),
+    folds: int = 5,
+    seed: int = 0,
+) -> DataFrame:
+    """Train the fold models, and measure how much their loss rises when they must do without each history feature.
+
+    Publishes the ``model`` and ``importances.csv``, highest first.
+    """
+    tables = Tables(spark, data_dir)
+    history = fit_history_features(tables)
+    customers = stratified_folds(trainable_customers(tables.raw(), tables.labels), folds, seed)
+    rows = materialize(for_customers(history.transform(tables.prepared()), customers))
+    learner = Pipeline(stages=[Vectorizer(feature_names(rows)), BoostedTrees(settings, seed, cache_input=True)])
+    models = cross_validate(rows, learner, range(folds))
+    importances = loss_changes(models, rows)
+    with Folder(spark, output_folder(spark, output_dir, "loss_importances")).publishing() as staging:
+        save_model(spark, PipelineModel([history, models]), f"{staging.path}/model")
+        write_csv(importances.select("feature", "importance"), f"{staging.path}/importances.csv")
+    return importances
+
+
 def drop_list_ablation(
     spark: SparkSession,
     data_dir: str,

@@ -54,7 +54,7 @@ def test_out_of_fold_encodings_equal_a_fit_on_the_other_folds(spark, any_size):
     customers = [(str(n), n % 3, int(draw(2)), int(draw(4)), int(draw(30)) or None) for n in range(60)]
     rows = frame(spark, "customer_id string, fold int, target int, a int, b int", customers)
     encoder = TargetEncoder(["a", "b"])
-    for_new_rows, for_these_rows = encoder.fit_both_ways(rows)
+    for_new_rows, for_these_rows = encoder.both_ways(encoder.count_by_fold(rows))
 
     def encodings(model):
         return dict(model.transform(rows).where("fold = 1").select("customer_id", encoder.output).collect())
