@@ -26,7 +26,7 @@ LABELERS = ("regex", "gazetteer", "context")
 AGAINST, ABSTAIN, FOR = range(3)
 
 # How a labeler is expected to vote (against, abstain, for) on harmless and on personal candidates.
-_EXPECTED_VOTES = np.array([[0.30, 0.67, 0.03], [0.03, 0.47, 0.50]])
+_EXPECTED_VOTES = np.array([[0.30, 0.67, 0.03], [0.01, 0.49, 0.50]])
 # The number of values of each feature: the three votes, length, quoting, gluing, and a hash of the word before.
 _LEVELS = (3, 3, 3, 4, 2, 2, 32)
 _FIRST_WEIGHT = np.cumsum((0, *_LEVELS[:-1]))
