@@ -25,8 +25,8 @@ from tallyfold.llm.pii_kinds import CARD, EMAIL, IP, KINDS, PHONE, Kind
 LABELERS = ("regex", "gazetteer", "context")
 AGAINST, ABSTAIN, FOR = range(3)
 
-# How a labeler is expected to vote (against, abstain, for) on harmless and on personal candidates.
-_EXPECTED_VOTES = np.array([[0.30, 0.67, 0.03], [0.01, 0.49, 0.50]])
+# How each labeler is expected to vote (against, abstain, for) on harmless and on personal candidates.
+_EXPECTED_VOTES = np.array([[[0.30, 0.63, 0.07]] * len(LABELERS), [[0.01, 0.49, 0.50]] * len(LABELERS)])
 # The number of values of each feature: the three votes, length, quoting, gluing, and a hash of the word before.
 _LEVELS = (3, 3, 3, 4, 2, 2, 32)
 _FIRST_WEIGHT = np.cumsum((0, *_LEVELS[:-1]))
@@ -44,7 +44,7 @@ class SpanClassifier:
 
 
 def fit(
-    docs: DataFrame, text_col: str = "text", kinds: Sequence[Kind] = KINDS, prior_share: float = 0.5
+    docs: DataFrame, text_col: str = "text", kinds: Sequence[Kind] = KINDS, prior_share: float = 1.0
 ) -> SpanClassifier:
     """Learn the classifier from the candidates of all texts, without labels.
 
@@ -93,18 +93,20 @@ def redact(docs: DataFrame, classifier: SpanClassifier, text_col: str = "text",
 
 
 def estimate_labels(votes: np.ndarray, shares: np.ndarray, prior_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The probability that each pattern of votes is personal, and each labeler's share of right votes."""
+    """The probability that each pattern of votes is personal, and each labeler's share of right votes.
+
+    Both classes are taken as equally likely. A learned balance would let a flood of harmless candidates excuse the
+    few personal ones among them.
+    """
     cast = np.eye(3)[votes]
-    behaviour = np.repeat(_EXPECTED_VOTES[:, None], votes.shape[1], axis=1)
-    classes, change = np.array([0.5, 0.5]), 1.0
+    behaviour, change = _EXPECTED_VOTES, 1.0
     while change > 1e-9:
-        likelihood = classes * np.exp(np.einsum("plv,clv->pc", cast, np.log(behaviour)))
+        likelihood = np.exp(np.einsum("plv,clv->pc", cast, np.log(behaviour)))
         posterior = likelihood / likelihood.sum(axis=1, keepdims=True)
-        seen = np.einsum("p,pc,plv->clv", shares, posterior, cast) + prior_share * _EXPECTED_VOTES[:, None]
+        seen = np.einsum("p,pc,plv->clv", shares, posterior, cast) + prior_share * _EXPECTED_VOTES
         updated = seen / seen.sum(axis=2, keepdims=True)
-        classes = (shares @ posterior + prior_share / 2) / (shares.sum() + prior_share)
         behaviour, change = updated, np.abs(updated - behaviour).max()
-    harmless, personal = classes[:, None, None] * behaviour
+    harmless, personal = seen
     right, wrong = harmless[:, AGAINST] + personal[:, FOR], harmless[:, FOR] + personal[:, AGAINST]
     return posterior[:, 1], right / (right + wrong)
 
@@ -114,7 +116,7 @@ def _fit_logistic(features: np.ndarray, shares: np.ndarray, labels: np.ndarray,
     design = np.zeros((len(features), sum(_LEVELS)))
     np.put_along_axis(design, features + _FIRST_WEIGHT, 1, axis=1)
     expected = np.zeros(sum(_LEVELS))
-    expected[: 3 * len(LABELERS)] = np.tile(np.log(_EXPECTED_VOTES[1] / _EXPECTED_VOTES[0]), len(LABELERS))
+    expected[: 3 * len(LABELERS)] = np.log(_EXPECTED_VOTES[1] / _EXPECTED_VOTES[0]).ravel()
     # The logistic loss never curves by more than 1/4, so steps under this bound always descend.
     inverse_bound = np.linalg.inv(design.T * shares @ design / 4 + ridge * np.eye(len(expected)))
     weights, step = expected, np.ones(1)

@@ -15,7 +15,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 
 def test_each_reply_is_an_example_with_its_prefix(spark):
-    said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "😀!"), ("tool", "42"), ("assistant", "Ok"), ("user", "?")]
+    said = [("system", "Be brief."), ("user", "Hi"), ("assistant", "😀!")]
+    said += [("tool", "42"), ("assistant", "Ok"), ("user", "?")]
     turns = frame(spark, TURNS, [(1, 10 * n, *turn) for n, turn in enumerate(said)])
     first = "<s>[SYS]Be brief.[/SYS][INST]Hi[/INST][REPLY]😀!</s>"
     second = first + "[ROLE]tool[/ROLE]42[/TURN][REPLY]Ok</s>"

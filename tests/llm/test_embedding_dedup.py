@@ -47,7 +47,8 @@ def test_odd_rows(spark):
     alone = [(vec_id, 0, vec_id, True) for vec_id, _, _ in rows]
     rows += [(5, [1.0, 2.0], 0), (5, [1.0, 2.0], 0), (None, [1e300, 2e300], 0), (6, [1e-300, 2e-300], 0)]
     rows += [(8, [3.0], 0), (7, [0.5], 0)]
-    linked = [(5, 3, 5, True), (5, 3, 5, True), (None, 3, 5, False), (6, 3, 5, False), (8, 1, 7, False), (7, 1, 7, True)]
+    linked = [(5, 3, 5, True), (5, 3, 5, True), (None, 3, 5, False), (6, 3, 5, False)]
+    linked += [(8, 1, 7, False), (7, 1, 7, True)]
     found = embedding_dedup.near_duplicates(with_clashes(frame(spark, EMBEDDINGS, rows))).collect()
     assert sorted(map(tuple, found), key=str) == sorted(alone + linked, key=str)
 

@@ -44,7 +44,8 @@ def untrained(spark):
 
 def test_certain_spans_match_the_plain_patterns(spark, untrained):
     chance = random.Random(0)
-    bits = "a@b.c|_x|@|.|-| |😀|é|1.2.3.4|256|000000000007|+1|(23) 456-789|4111 1111 1111 1111|9|99999999999".split("|")
+    bits = "a@b.c|_x|@|.|-| |😀|é|1.2.3.4|256|000000000007|+1|(23) 456-789".split("|")
+    bits += ["4111 1111 1111 1111", "9", "99999999999"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(bits, k=chance.randint(1, 30))) for _ in range(600))]
     result = pii.find_spans(with_clashes(documents(spark, texts)), untrained)
     assert_no_python(result)
@@ -73,8 +74,8 @@ def test_learned_spans_are_redacted_and_lookalikes_stay(spark):
         "lives at 12 Larch Tree Lane now": "lives at [ADDRESS] now",
         "﻿😀 10.0.0.1@example.org﻿😀 10.0.0.1": "﻿😀 [EMAIL]﻿😀 [IP]",
     }
-    harmless = [f"see commit {'0a' * 20}", "order 123456789", "on 2024-01-31", "GNU General Public License", prose(1, 99)]
-    texts = [*personal, *harmless, *ODD_TEXTS] * 2
+    harmless = [f"see commit {'0a' * 20}", "order 123456789", "on 2024-01-31", "GNU General Public License"]
+    texts = [*personal, *harmless, prose(1, 99), *ODD_TEXTS] * 2
     docs = with_clashes(documents(spark, texts, [None] * len(texts)))
     result = pii.redact(docs.withColumn("original", docs.text), pii.fit(docs))
     assert_no_python(result)

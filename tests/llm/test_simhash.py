@@ -21,7 +21,9 @@ def distance(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "A b C a B c a b c", pytest.param(prose(0, 70_000), id="long")])
+@pytest.mark.parametrize(
+    "text", [*ODD_TEXTS, "a b c d", "A b C a B c a b c", pytest.param(prose(0, 70_000), id="long")]
+)
 def test_fingerprints(text):
     assert simhash.fingerprint((text or "").encode(), 3) % 2**64 == plain_fingerprint(text)
 
