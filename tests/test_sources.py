@@ -63,7 +63,8 @@ def test_tree_reader_names_files_from_its_root(spark, tmp_path):
         (root / name).write_text("x\n1\n")
     write_csv(frame(spark, "x int", [(2,), (3,)]), str(root / "written.csv"))
     found = sorted(map(tuple, read_csv_tree(spark, str(root), "x int").collect()))
-    assert found == [(1, "a.csv"), (1, "deep/b+c 100%.csv"), (1, "odd.csv/a.csv"), *((n, "written.csv") for n in (2, 3))]
+    assert found[:3] == [(1, "a.csv"), (1, "deep/b+c 100%.csv"), (1, "odd.csv/a.csv")]
+    assert found[3:] == [(2, "written.csv"), (3, "written.csv")]
 
 
 def test_a_failed_write_leaves_the_last_result_in_place(spark, tmp_path):
@@ -88,7 +89,8 @@ def test_keyed_table_keeps_the_newest_row_across_compaction(spark, tmp_path, any
 
 
 def test_a_large_keyed_table_rewrites_only_touched_partitions(spark, tmp_path, as_if_huge):
-    schema, expected = "key int, month int, value string", {(key, month): "old" for key in range(30) for month in (1, 2)}
+    schema = "key int, month int, value string"
+    expected = {(key, month): "old" for key in range(30) for month in (1, 2)}
     table = KeyedTable(spark, str(tmp_path), ["key", "month"], period=F.col("month"), partition_rows=20)
     for changes in (expected, {(0, 2): "new", (1, 2): "new", (0, 3): "new"}, {(5, 1): "pending"}):
         table.upsert(frame(spark, schema, [(*key, value) for key, value in changes.items()]))

@@ -236,7 +236,8 @@ def test_training_table_has_narrow_types_and_no_fold_sees_its_own_labels(spark,
     np.testing.assert_allclose(table[history.columns].astype(float), history, rtol=2**-23, atol=1e-9)
     assert table.filter(regex="^fe_kmeans").shape[1] == 5 * 11 and table.filter(regex="^fe_svd").shape[1] == 4 * 15
     types = dict(written.dtypes)
-    assert types["fe_kmeans_cluster_id_d"] == types["fe_transaction_num"] == "tinyint" and types["fe_svd_0_b"] == "float"
+    assert types["fe_kmeans_cluster_id_d"] == types["fe_transaction_num"] == "tinyint"
+    assert types["fe_svd_0_b"] == "float"
     for fold in range(5):
         assert_encoded_from(table[table.fold != fold], table[table.fold == fold])
 
