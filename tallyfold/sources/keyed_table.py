@@ -129,7 +129,7 @@ class KeyedTable:
         return _Manifest(manifest.schema, untouched | written, manifest.buckets)
 
     def _split_if_large(self, manifest: _Manifest, written: Sequence[str], staging: Folder) -> _Manifest:
-        """Lay the table out in half-full partitions if a written one is too large. That needs it to double again."""
+        """Lay the table out anew if a written partition is too large: half full, so that it can double first."""
         sizes = self._scan(manifest, written).groupBy(self._partition_of(manifest.buckets).alias(_PARTITION)).count()
         if (sizes.agg(F.max("count")).first()[0] or 0) <= self._partition_rows:
             return manifest
