@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+from collections import deque
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_STALL_SECONDS = 2.0
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -25,12 +30,35 @@ def batch_function(
     bound_batches(spark)
 
     def each_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(start(), batches)
+        yield from map_without_stalling(start(), batches)
 
     # The results are deterministic. The flag only keeps the optimizer from copying the call into filters.
     return F.arrow_udf(each_batch, result_type).asNondeterministic()
 
 
+def map_without_stalling(work: Callable[[pa.Array], pa.Array], batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Like ``map``, but a result that is not taken makes it read a batch ahead, at ever longer intervals.
+
+    A worker talks to its executor over one socket. When both directions are full, the connection can stall for good,
+    as the kernel drops the packets that announce free room. Reading anything frees it.
+    """
+    ahead: deque[pa.Array] = deque()
+
+    def read_ahead_until(taken: threading.Event) -> None:
+        while not taken.wait(_STALL_SECONDS * 2 ** len(ahead)):
+            ahead.extend(islice(batches, 1))
+
+    with ThreadPoolExecutor(1) as watcher:
+        while (batch := ahead.popleft() if ahead else next(batches, None)) is not None:
+            result, taken = work(batch), threading.Event()
+            watch = watcher.submit(read_ahead_until, taken)
+            try:
+                yield result
+            finally:
+                taken.set()
+            watch.result()
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of some consecutive lists starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 
@@ -22,7 +23,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.llm.batches import batch_function, list_lengths, offsets_of
-from tallyfold.llm.expressions import column, whole_text
+from tallyfold.llm.expressions import column, pack, unpack, whole_text
 from tallyfold.sources.folders import Folder
 
 # How byte-level vocabularies cut a text before merging.
@@ -84,6 +85,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     return rows.withColumn(text_col, decoded(column(ids_col)))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``decoded`` as :func:`decode` then would, in one Python worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+
+    def start() -> Callable[[pa.Array], pa.Array]:
+        encoder, decoder = Encoder(Vocabulary(**shared.value)), Decoder(shared.value["tokens"])
+        return lambda texts: pa.StructArray.from_arrays([ids := encoder(texts), decoder(ids)], ["token_ids", "decoded"])
+
+    both = batch_function(docs.sparkSession, start, "token_ids array<int>, decoded string")
+    return unpack(pack(docs, both=both(whole_text(text_col))).select("row", "both.*"), "token_ids", "decoded")
+
+
 class Decoder:
     """Decodes batches of id lists."""
 

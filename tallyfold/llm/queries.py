@@ -27,13 +27,11 @@ def standard_vocabulary(spark: SparkSession, tokenizer_dir: str | None = None) -
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = standard_vocabulary(spark, tokenizer_dir)
-    encoded = bpe.encode(Tables(spark, data_dir)["documents"], vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(Tables(spark, data_dir)["documents"], standard_vocabulary(spark, tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _digest(F.col("text")).alias("decoded_sha256"),
+        _digest(F.col("decoded")).alias("decoded_sha256"),
     )
 
 

@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyfold.llm import bpe, queries
+from tallyfold.llm.expressions import column
 from tests.compare import executed_plan, frame, query, rows_by
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sha256, with_clashes
 
@@ -52,6 +53,7 @@ def test_odd_rows_round_trip_without_a_shuffle(spark, vocabulary, library_tokeni
     assert len(rows) == len(texts) and "Exchange" not in executed_plan(result)
     assert [row.token_ids for row in rows] == library_ids(library_tokenizer, [row.text for row in rows])
     assert all(row.decoded == (row.text or "") and row.key == "extra" for row in rows)
+    assert bpe.round_trip(docs, vocabulary).select(*map(column, result.columns)).collect() == rows
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
