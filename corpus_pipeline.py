@@ -40,9 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, none for null, and say whether they decode to the text again."""
-    vocabulary = standard_vocabulary(spark)
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary, text_col="decoded").selectExpr(
+    return bpe.round_trip(docs, standard_vocabulary(spark)).selectExpr(
         "doc_id",
         "lang",
         "source",
