@@ -10,7 +10,7 @@ from tallyfold.plans import streams, streams_sql
 from tallyfold.sources.feed import FEED_SCHEMA, accepted, quarantined
 from tallyfold.sources.keyed_table import KeyedTable
 from tallyfold.streaming.aggregates import running_gaps, running_measure_stats
-from tallyfold.streaming.replay import watch_folder
+from tallyfold.streaming.replay import replay, watch_folder
 from tallyfold.streaming.sinks import append_lines, catch_up, prepared_lines, upsert_into
 from tests.awkward_tables import FEED_COLUMNS, customer, feed_line, feed_rows, write_table
 from tests.compare import assert_matches_sql, frame, rows_by
@@ -80,3 +80,11 @@ def test_a_replay_takes_several_batches_and_a_rerun_none(spark, awkward_dir, tmp
         result = streams.stream_statement_gaps(spark, awkward_dir, str(tmp_path))
         assert len(list(tmp_path.glob("progress/commits/[0-9]*"))) == 3
     assert_matches_sql(result, streams_sql.CURRENT_GAPS, awkward_dir)
+
+
+def test_a_folder_is_replayed_in_place_in_batches_of_bounded_size(spark, inbox, tmp_path):
+    spark.range(50, numPartitions=5).write.mode("append").parquet(str(inbox))
+    stream, sizes = replay(spark, str(inbox), f"{tmp_path}/pieces", batches=1, batch_bytes=1), []
+    writer = stream.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    catch_up(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [10] * 5 and not (tmp_path / "pieces").exists()
