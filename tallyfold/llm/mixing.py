@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.sql import array_of
-from tallyfold.llm.expressions import column, pack, unpack, whole_text, words_of
+from tallyfold.llm.expressions import column, pack_others, unpack, whole_text, words_of
 from tallyfold.operators.joins import join_evenly, join_lookup
 from tallyfold.operators.ordering import row_numbers, running_totals
 from tallyfold.session import materialize
@@ -59,21 +59,22 @@ def cycling_weights(*weights: float) -> Weigh:
 def plan_copies(
     docs: DataFrame, recipe: Recipe, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
 ) -> DataFrame:
-    """Add each document's ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
+    """Replace each text by its ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     The result depends on the rows and the recipe, not on how the rows are stored. Null and empty texts have size 0
     and are sampled like the others. The null source is a source. One without words or without a positive weight gets
     no copies. Rows with null or repeated ids all count. An empty table stays empty.
     """
-    return unpack(_planned(docs, recipe, id_col, source_col, text_col), "size", "source_size", "target", "copies")
+    sized = docs.select(pack_others(docs, text_col), *_stratum_columns(recipe.seed, id_col, source_col, text_col))
+    return unpack(_planned(sized, recipe), "size", "source_size", "target", "copies")
 
 
 def mix(
     docs: DataFrame, recipe: Recipe, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text"
 ) -> DataFrame:
     """Emit every document, unchanged, as often as :func:`plan_copies` says."""
-    planned = _planned(docs, recipe, id_col, source_col, text_col)
-    return unpack(planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
+    sized = docs.select(F.struct("*").alias("row"), *_stratum_columns(recipe.seed, id_col, source_col, text_col))
+    return unpack(_planned(sized, recipe).selectExpr("row", "explode(array_repeat(0, int(copies)))"))
 
 
 def source_targets(sources: DataFrame, total_share: float, max_repeats: float) -> DataFrame:
@@ -94,17 +95,20 @@ def source_targets(sources: DataFrame, total_share: float, max_repeats: float) -
         level, settled = max(level, (total_share * words - (full_words or 0)) / open_weight), full
 
 
-def _planned(docs: DataFrame, recipe: Recipe, id_col: str, source_col: str, text_col: str) -> DataFrame:
-    """The packed documents with their ``copies``. Only the counts of strata are sorted and summed, not documents."""
-    text, seed = whole_text(text_col), F.lit(recipe.seed)
-    draw = F.xxhash64(seed, column(id_col), text)
-    sized = pack(
-        docs,
-        origin=F.struct(column(source_col).cast("string").alias("source")),
-        size=F.coalesce(F.size(words_of(text)), F.lit(0)).cast("long"),
-        lot=draw.bitwiseAND(_LOTS - 1),
-        draw=draw,
-    )
+def _stratum_columns(seed: int, id_col: str, source_col: str, text_col: str) -> list[Column]:
+    """A document's stratum, and the random ``draw`` that places it there."""
+    text = whole_text(text_col)
+    draw = F.xxhash64(F.lit(seed), column(id_col), text)
+    return [
+        F.struct(column(source_col).cast("string").alias("source")).alias("origin"),
+        F.coalesce(F.size(words_of(text)), F.lit(0)).cast("long").alias("size"),
+        draw.bitwiseAND(_LOTS - 1).alias("lot"),
+        draw.alias("draw"),
+    ]
+
+
+def _planned(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the documents' ``copies``. Only the counts of strata are sorted and summed, not documents."""
     strata = materialize(sized.groupBy(_STRATUM).agg(F.count("*").alias("members")))
     sources = strata.groupBy("origin").agg(F.sum(F.col("size") * F.col("members")).alias("source_size"))
     sources = recipe.weigh(sources.withColumn("source", F.col("origin.source")))
@@ -115,7 +119,7 @@ def _planned(docs: DataFrame, recipe: Recipe, id_col: str, source_col: str, text
     place = F.col("through") - F.col("members") + F.row_number().over(Window.partitionBy(_STRATUM).orderBy("draw"))
     placed = join_evenly(sized, lined_up, _STRATUM).withColumn("place", place)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offset = F.pmod(F.xxhash64(seed, "origin"), F.lit(2**32)) / 2**32
+    offset = F.pmod(F.xxhash64(F.lit(recipe.seed), "origin"), F.lit(2**32)) / 2**32
     # Whole copies cross a whole number each. Summing only the fractions keeps rounding from ever adding one too many.
     after, before = (F.floor(expected % 1 * (F.col("place") - back) + offset) for back in (0, 1))
     return placed.withColumn("copies", F.floor(expected) + F.least(after - before, F.lit(1)))

@@ -47,15 +47,16 @@ def odd_rows():
 
 
 def test_odd_rows_meet_their_targets_however_they_are_stored(spark, spark_as_if_huge, odd_rows):
-    planned = mixing.plan_copies(with_clashes(frame(spark, DOCUMENTS, odd_rows)), queries.STANDARD_MIX)
-    rows = planned.select("source", "text", "size", "source_size", "target", "copies", "doc_id").collect()
+    docs = with_clashes(frame(spark, DOCUMENTS, odd_rows))
+    planned = mixing.plan_copies(docs.withColumn("original", docs.text), queries.STANDARD_MIX)
+    rows = planned.select("source", "original", "size", "source_size", "target", "copies", "doc_id").collect()
     assert len(rows) == len(odd_rows)
     assert_standard_mix([row[:-1] for row in rows])
     reversed_docs = with_clashes(frame(spark_as_if_huge, DOCUMENTS, odd_rows[::-1]))
     mixed = mixing.mix(reversed_docs, queries.STANDARD_MIX)
     assert mixed.columns == reversed_docs.columns
     emitted = Counter((row.doc_id, row.text, row.copies) for row in mixed.collect())
-    assert emitted == Counter((row.doc_id, row.text, "extra") for row in rows for _ in range(row.copies))
+    assert emitted == Counter((row.doc_id, row.original, "extra") for row in rows for _ in range(row.copies))
 
 
 def test_fixed_weights_and_a_budget_beyond_all_limits(spark):
