@@ -53,7 +53,7 @@ def expand(
     """
     role, turn = whole_text(role_col), column(turn_col)
     rows = turns.select(
-        F.struct(column(conversation_col).alias("id")).alias("conversation"),
+        column(conversation_col).alias("conversation"),
         turn.isNull().alias("unnumbered"),
         turn.alias("turn"),
         role.alias("role"),
@@ -61,16 +61,16 @@ def expand(
     )
     lengths = rows.groupBy("conversation").agg(F.count("*").alias("length"))
     long_ones = materialize(lengths.where(F.col("length") > part_turns))
-    any_long = long_ones.count() > 0
-    placed = _cut_into_parts(rows, long_ones, part_turns) if any_long else _as_one_part(rows)
-    parts = _gather_parts(placed, keep_unanswered)
-    examples = _closing_parts(parts, part_turns, train_end_marker)
-    if any_long:
-        examples = examples.unionByName(_context_parts(parts, part_turns))
+    if long_ones.count():
+        parts = _gather_parts(_cut_into_parts(rows, long_ones, part_turns), keep_unanswered)
+        examples = _closing_parts(parts, part_turns, train_end_marker).unionByName(_context_parts(parts, part_turns))
+    else:
+        parts = _gather_parts(_as_one_part(rows.repartition("conversation")), keep_unanswered)
+        examples = _closing_parts(parts, part_turns, train_end_marker)
     text = F.when(F.col("part") == 0, F.concat(F.lit(START), "text")).otherwise(F.col("text")).alias("text")
     shift = F.when(F.col("part") == 0, len(START)).otherwise(0)
     mask = [F.coalesce(F.col(name) + shift, F.lit(0)).alias(name) for name in ("loss_start", "loss_end")]
-    return examples.select(F.col("conversation.id").alias(conversation_col), "n_turns", "part", text, *mask)
+    return examples.select(F.col("conversation").alias(conversation_col), "n_turns", "part", text, *mask)
 
 
 def escape(text: Column) -> Column:
@@ -123,12 +123,18 @@ def _as_one_part(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"part": F.lit(0), "is_last": F.lit(True)})
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Add a ``key`` to join on, which for the null conversation equals itself too."""
+    return rows.withColumn("key", F.struct("conversation"))
+
+
 def _cut_into_parts(rows: DataFrame, long_ones: DataFrame, part_turns: int) -> DataFrame:
     """Only the turns of long conversations need numbers, which a distributed sort gives them."""
-    numbered = row_numbers(join_lookup(rows, long_ones, ["conversation"]), ["conversation"], _TURN_ORDER, "place")
+    rows, long_ones = _keyed(rows), _keyed(long_ones).drop("conversation")
+    numbered = row_numbers(join_lookup(rows, long_ones, ["key"]), ["key"], _TURN_ORDER, "place")
     part, last_part = (F.expr(f"int(({name} - 1) div {part_turns})") for name in ("place", "length"))
     cut = numbered.withColumns({"part": part, "is_last": part == last_part}).drop("place", "length")
-    return _as_one_part(join_lookup(rows, long_ones, ["conversation"], "left_anti")).unionByName(cut)
+    return _as_one_part(join_lookup(rows, long_ones, ["key"], "left_anti")).unionByName(cut)
 
 
 def _gather_parts(placed: DataFrame, keep_unanswered: bool) -> DataFrame:
@@ -163,10 +169,11 @@ def _closing_parts(parts: DataFrame, part_turns: int, train_end_marker: bool) ->
 
 def _context_parts(parts: DataFrame, part_turns: int) -> DataFrame:
     """A copy of every whole part for each example that ends in a later one."""
-    texts = parts.where("not is_last").select("conversation", "part", F.array_join("turns.rendered", "").alias("text"))
-    wanted = parts.where("part > 0").selectExpr("conversation", "part as later", "targets")
+    parts = _keyed(parts)
+    texts = parts.where("not is_last").select("key", "part", F.array_join("turns.rendered", "").alias("text"))
+    wanted = parts.where("part > 0").selectExpr("key", "conversation", "part as later", "targets")
     wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("later") - 1)))
-    spread = join_evenly(wanted, texts, ["conversation", "part"]).repartition("conversation", "part", "later")
+    spread = join_evenly(wanted, texts, ["key", "part"]).repartition("key", "part", "later")
     return spread.withColumn("place", F.explode("targets")).selectExpr(
         "conversation",
         f"bigint(later) * {part_turns} + place as n_turns",

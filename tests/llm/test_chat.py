@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm import chat, queries
 from tallyfold.sources.tables import Tables
-from tests.compare import frame, query, rows_by
+from tests.compare import executed_plan, frame, query, rows_by
 from tests.llm.corpus import assert_no_python, sha256, with_clashes
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -70,7 +70,9 @@ def test_empty_table(spark):
 
 
 def test_report_gives_back_every_turn_and_reply(spark, data_dir):
-    report = rows_by(queries.chat_read_back(Tables(spark, data_dir)["conversations"]), "conv_id")
+    digests = queries.chat_read_back(Tables(spark, data_dir)["conversations"])
+    assert executed_plan(digests).count("Exchange") == 1
+    report = rows_by(digests, "conv_id")
     conversations = query(data_dir, "SELECT * FROM conversations ORDER BY turn").groupby("conv_id")
     assert len(report) == len(conversations)
     for conv_id, turns in conversations:
