@@ -14,7 +14,7 @@ all rarer tokens stay in a table and are joined.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -60,6 +60,10 @@ class Settings:
     ridge: float = 5.0
     unseen_words: int = 4096
 
+    def __post_init__(self):
+        if self.branching < 2 or self.branching % 2:
+            raise ValueError("branching must be a positive, even number")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -172,17 +176,29 @@ class Predictor:
         }
         return pa.record_batch(sums).to_struct_array()
 
-    def count_features(self, texts: pa.Array, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add how often each outcome met each row of weights, and how often the model expected it to."""
-        tokens, size = tokenize(texts), len(self._weights)
-        for _, rows, _, outcomes, probabilities in self._softmaxes(self._numbers(tokens), list_lengths(tokens)):
-            np.add.at(observed.ravel(), (outcomes * size + rows).ravel(), 1.0)
-            for totals, of_outcome in zip(expected, probabilities.T.astype(np.float64, order="C")):
-                for of_feature in rows:
-                    np.add.at(totals, of_feature, of_outcome)
+    def count_features(self, batches: Iterable[pa.Array]) -> np.ndarray:
+        """For every weight, how often its outcome met its row in the texts, and how often the model expected it to.
+
+        Scattered additions are most of the work of training, so two outcomes are added at once, as a complex number.
+        """
+        size = len(self._weights)
+        observed, expected = np.zeros(self._weights.shape), np.zeros((self._branching // 2, size), np.complex128)
+        for tokens in map(tokenize, batches):
+            for _, rows, _, outcomes, probabilities in self._softmaxes(self._numbers(tokens), list_lengths(tokens)):
+                np.add.at(observed.ravel(), (rows * self._branching + outcomes).ravel(), 1.0)
+                for totals, of_outcomes in zip(expected, probabilities.view(np.complex64).T):
+                    amounts = of_outcomes.astype(np.complex128)
+                    for of_feature in rows:
+                        np.add.at(totals, of_feature, amounts)
+        return np.stack([observed, np.ascontiguousarray(expected.T).view(np.float64)], axis=-1, dtype=np.float32)
 
     def _numbers(self, tokens: pa.Array) -> np.ndarray:
-        return pc.index_in(tokens.flatten(), self._tokens).fill_null(self._other).to_numpy()
+        """The frequent tokens are sought among a batch's distinct ones, which make the far smaller hash table."""
+        encoded = tokens.flatten().dictionary_encode()
+        places = pc.index_in(self._tokens, encoded.dictionary).fill_null(-1).to_numpy()
+        numbers = np.full(len(encoded.dictionary), self._other, np.int32)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        return numbers[encoded.indices.to_numpy()]
 
     def _softmaxes(self, numbers: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Both softmaxes of each stretch of tokens: their rows of weights, priors, true outcomes and probabilities."""
@@ -258,11 +274,8 @@ def _feature_counts(texts: DataFrame, model: LanguageModel) -> tuple[np.ndarray,
 
 
 def _count_partition(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    predictor, weights = Predictor(*shared.value), shared.value[-1]
-    totals = np.zeros((2, *weights.T.shape))
-    for batch in batches:
-        predictor.count_features(batch["text"], *totals)
-    yield _block_batch(dict(enumerate(np.array_split(totals.T, _GRADIENT_BLOCKS))))
+    totals = Predictor(*shared.value).count_features(batch["text"] for batch in batches)
+    yield _block_batch(dict(enumerate(np.array_split(totals, _GRADIENT_BLOCKS))))
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
