@@ -1,16 +1,18 @@
 """Near-duplicate embeddings by exact, PCA-ordered tiled comparison.
 
-Equal vectors are collapsed, and the others are sorted along the leading principal axes and cut into tiles. Unit
-vectors of cosine t lie within ``sqrt(2 - 2t)`` of each other, so only tiles whose boxes come that close are paired. A
-task adds up the products of two tiles axis by axis, strongest first. What the remaining axes can still add is at most
-the product of the two suffix norms, and a vector leaves the comparison as soon as no partner can reach the threshold.
+Equal vectors are collapsed, and the others are sorted along the leading principal axes and cut into blocks, which are
+shuffled, and these into tiles, which are multiplied. Unit vectors of cosine t lie within ``sqrt(2 - 2t)`` of each
+other, so only blocks and tiles whose boxes come that close are paired. A task adds up the products of two tiles axis by
+axis, strongest first. What the remaining axes can still add is at most the product of the two suffix norms, and a
+vector leaves the comparison as soon as no partner can reach the threshold.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +29,12 @@ from tallyfold.operators.ordering import row_numbers
 from tallyfold.session import materialize
 
 _BOX_AXES = 3
-_FIRST_AXES = 8
+# Testing the bounds costs about as much as multiplying this many axes.
+_FIRST_AXES = 16
 # Bounds are loosened by far more than rounding can move them, so that only the final cosine decides.
 _SLACK = 1e-9
 _COMPARABLE = ["label", "width"]
+_MAX_BLOCK_VALUES = 1 << 21
 
 
 def near_duplicates(
@@ -39,7 +43,8 @@ def near_duplicates(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str | None = "label",
-    tile_rows: int = 1024,
+    tile_rows: int = 512,
+    block_tiles: int = 16,
 ) -> DataFrame:
     """Link all vectors of equal label and length whose cosine, in double precision, is at least ``threshold``.
 
@@ -47,6 +52,8 @@ def near_duplicates(
     reach, and ``kept``, whether that is the row's own. Null, empty and zero vectors, those with null or non-finite
     components and those with a null label link with nothing. Repeated rows link with each other. A row without an id
     links like any other and is not kept. An empty table stays empty. Without ``label_col`` all vectors are compared.
+
+    The sizes change only the work. A block has ``block_tiles`` tiles, or fewer if its vectors are very long.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -56,8 +63,10 @@ def near_duplicates(
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(usable.select("vector")))
     radius = math.sqrt(2 - 2 * threshold + _SLACK)
     points = _ordered_points(usable, axes, radius)
-    pairs = _tile_pairs(points.withColumn("tile", F.expr(f"node div {tile_rows}")), radius)
-    found = materialize(pairs.mapInArrow(partial(_link_tiles, axes, threshold), "node long, root long, links long"))
+    block = F.expr(f"node div least({tile_rows * block_tiles}, 1 + {_MAX_BLOCK_VALUES} div width)")
+    link = partial(_link_blocks, axes, threshold, tile_rows)
+    pairs = _block_pairs(points.withColumn("block", block), radius)
+    found = materialize(pairs.mapInArrow(link, "node long, root long, links long"))
 
     nodes = points.select("node", "key", "salts", "copies", "first_id")
     nodes = join_evenly(nodes, found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -96,25 +105,41 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(covariance, UPLO="L")[1][:, ::-1].copy()
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-    """The row numbers of the pairs whose cosine reaches the threshold. A tile meets itself with each pair once."""
-    ours, theirs = _rotated(left, axes), _rotated(right, axes)
-    rows, columns = np.arange(len(left)), np.arange(len(right))
-    products = np.zeros((len(left), len(right)))
+class Tile:
+    """Consecutive vectors of a task, the first of which has the number ``first``."""
+
+    def __init__(self, first: int, vectors: pa.Array, axes: np.ndarray):
+        self.first, self.vectors = first, _matrix(vectors)
+        self.rotated = _rotated(self.vectors, axes)
+        self.low, self.high = self.rotated.min(axis=0), self.rotated.max(axis=0)
+
+    def may_reach(self, other: Tile, threshold: float) -> bool:
+        gaps = np.maximum(self.low - other.high, other.low - self.high).clip(0)
+        return 1 - gaps @ gaps / 2 >= threshold - _SLACK
+
+
+def close_pairs(left: Tile, right: Tile, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of the vectors of each tile that stay in the comparison, and which of them are linked.
+
+    A tile meets itself with each pair once.
+    """
+    ours, theirs = left.rotated, right.rotated
+    rows, columns = np.arange(len(ours)), np.arange(len(theirs))
+    products = np.zeros((len(ours), len(theirs)))
     if left is right:
-        products[np.tri(len(left), dtype=bool)] = -np.inf
+        products[np.tri(len(ours), dtype=bool)] = -np.inf
     start, stop = 0, _FIRST_AXES
-    while start < left.shape[1] and len(rows):
+    while start < ours.shape[1] and len(rows):
         products += ours[rows, start:stop] @ theirs[columns, start:stop].T
         at_most = np.outer(np.linalg.norm(ours[rows, stop:], axis=1), np.linalg.norm(theirs[columns, stop:], axis=1))
-        possible = products + at_most >= threshold - _SLACK
+        at_most += products
+        possible = at_most >= threshold - _SLACK
         open_rows, open_columns = possible.any(axis=1), possible.any(axis=0)
-        rows, columns, products = rows[open_rows], columns[open_columns], products[open_rows][:, open_columns]
+        rows, columns, products = rows[open_rows], columns[open_columns], products[open_rows].compress(open_columns, 1)
         start, stop = stop, 2 * stop
-    ours, theirs = left[rows], right[columns]
+    ours, theirs = left.vectors[rows], right.vectors[columns]
     cosines = ours @ theirs.T / np.sqrt(np.outer((ours * ours).sum(axis=1), (theirs * theirs).sum(axis=1)))
-    linked_rows, linked_columns = np.nonzero((cosines >= threshold) & np.isfinite(products))
-    return rows[linked_rows], columns[linked_columns]
+    return left.first + rows, right.first + columns, (cosines >= threshold) & np.isfinite(products)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -159,37 +184,54 @@ def _ordered_points(usable: DataFrame, axes: Broadcast, radius: float) -> DataFr
     return row_numbers(points, [], order, "node")
 
 
-def _tile_pairs(points: DataFrame, radius: float) -> DataFrame:
-    """The members of every two tiles whose boxes come within ``radius``. Each pair is a row of bounded size."""
-    own, other = [*_COMPARABLE, "tile"], [*_COMPARABLE, "partner"]
+def _block_pairs(points: DataFrame, radius: float) -> DataFrame:
+    """The members of every two blocks whose boxes come within ``radius``. Each pair is a row of bounded size."""
+    own, other = [*_COMPARABLE, "block"], [*_COMPARABLE, "partner"]
     sides = [F.expr(f"struct(min(lead[{axis}]) as low, max(lead[{axis}]) as high)") for axis in range(_BOX_AXES)]
     boxes = points.groupBy(own).agg(F.array(*sides).alias("box"), F.max("strip").alias("strip"))
-    # Partners end in this tile's last strip or the next, but for one that may reach further. The window holds one
-    # row per tile.
+    # Partners end in this block's last strip or the next, but for one that may reach further. The window holds one
+    # row per block.
     nearby = Window.partitionBy(_COMPARABLE).orderBy("strip").rangeBetween(Window.unboundedPreceding, 1)
-    reaches = boxes.withColumn("last", F.max("tile").over(nearby) + 1).repartition(*own)
-    candidates = reaches.select(*own, "box", F.explode(F.sequence("tile", "last")).alias("partner"))
+    reaches = boxes.withColumn("last", F.max("block").over(nearby) + 1).repartition(*own)
+    candidates = reaches.select(*own, "box", F.explode(F.sequence("block", "last")).alias("partner"))
     candidates = join_evenly(candidates, boxes.drop("strip").toDF(*other, "partner_box"), other)
     gaps = F.zip_with("box", "partner_box", lambda a, b: F.greatest(a.low - b.high, b.low - a.high, F.lit(0.0)))
     pairs = candidates.where(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= radius**2)
 
-    tiles = points.groupBy(own).agg(F.collect_list(F.struct("node", "copies", "vector")).alias("members"))
-    filled = join_evenly(join_evenly(pairs.select(*own, "partner"), tiles, own), tiles.toDF(*other, "others"), other)
-    return filled.select("members", F.when(F.col("tile") != F.col("partner"), F.col("others")).alias("others"))
+    members = F.sort_array(F.collect_list(F.struct("node", "copies", "vector")))
+    blocks = points.groupBy(own).agg(members.alias("members"))
+    filled = join_evenly(join_evenly(pairs.select(*own, "partner"), blocks, own), blocks.toDF(*other, "others"), other)
+    return filled.select("members", F.when(F.col("block") != F.col("partner"), F.col("others")).alias("others"))
+
+
+def _link_blocks(
+    axes: Broadcast, threshold: float, tile_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For every linked node of a pair of blocks: the number of rows it links with, and its root among them."""
 
+    def tiles(block: pa.ListScalar, first: int = 0) -> list[Tile]:
+        vectors, starts = block.values.field("vector"), range(0, len(block), tile_rows)
+        return [Tile(first + start, vectors.slice(start, tile_rows), axes.value) for start in starts]
 
-def _link_tiles(axes: Broadcast, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every linked node of a pair of tiles: the number of rows it links with, and its root among them."""
     for batch in batches:
         for members, others in zip(batch["members"], batch["others"]):
-            both = pa.concat_arrays([members.values, others.values]) if others.is_valid else members.values
-            nodes, copies = both.field("node").to_numpy(), both.field("copies").to_numpy()
-            matrix = _matrix(both.field("vector"))
-            first_other = len(members) if others.is_valid else 0
-            tiles = np.split(matrix, [first_other]) if others.is_valid else (matrix, matrix)
-            left, right = close_pairs(*tiles, axes.value, threshold)
-            right = right + first_other
-            links = np.bincount(left, copies[right], len(both)) + np.bincount(right, copies[left], len(both))
-            ordered, place = np.unique(nodes, return_inverse=True)
-            roots = ordered[local_roots(len(both), place[left], place[right])[place]]
-            yield pa.record_batch({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+            if others.is_valid:
+                both = pa.concat_arrays([members.values, others.values])
+                yield _link_tiles(both, product(tiles(members), tiles(others, len(members))), threshold)
+            else:
+                yield _link_tiles(members.values, combinations_with_replacement(tiles(members), 2), threshold)
+
+
+def _link_tiles(points: pa.Array, pairs: Iterable[tuple[Tile, Tile]], threshold: float) -> pa.RecordBatch:
+    """Links are folded into counts and roots after every pair of tiles, so dense groups take no more memory."""
+    nodes, copies = points.field("node").to_numpy(), points.field("copies").to_numpy()
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in pairs:
+        if left.may_reach(right, threshold):
+            rows, columns, linked = close_pairs(left, right, threshold)
+            links[rows] += linked @ copies[columns]
+            links[columns] += copies[rows] @ linked
+            ours, theirs = np.nonzero(linked & np.not_equal.outer(roots[rows], roots[columns]))
+            if len(ours):
+                roots = local_roots(len(roots), roots[rows[ours]], roots[columns[theirs]])[roots]
+    return pa.record_batch({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)

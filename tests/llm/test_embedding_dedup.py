@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tallyfold.llm import embedding_dedup, queries
 from tests.compare import frame, query, rows_by
@@ -26,11 +27,13 @@ def clustered(count, width):
     return (members + chance.normal(size=(count, width)) * 0.14 / width**0.5) @ rotation
 
 
-def test_small_tiles_lose_no_link(spark, as_if_huge):
+@pytest.mark.parametrize("block_tiles", [1, 5])
+def test_small_tiles_lose_no_link(spark, as_if_huge, block_tiles):
     vectors, labels = clustered(600, 20), np.arange(600) % 5 // 4
     ids = np.random.default_rng(1).permutation(600).tolist()
     table = frame(spark, EMBEDDINGS, zip(ids, vectors.tolist(), labels.tolist()))
-    assert rows_by(embedding_dedup.near_duplicates(table, tile_rows=8), "vec_id") == all_pairs(ids, vectors, labels)
+    found = embedding_dedup.near_duplicates(table, tile_rows=8, block_tiles=block_tiles)
+    assert rows_by(found, "vec_id") == all_pairs(ids, vectors, labels)
 
 
 def test_axes_come_by_falling_variance(spark):
