@@ -7,17 +7,19 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfold.operators.joins import stack
+from tallyfold.operators.joins import split_by_keys, stack
 from tallyfold.session import BROADCAST_ROWS, setting
 from tallyfold.sources.folders import Folder
 
 _MANIFEST = "table.json"
 _PARTITION = "table_partition"
 _WHOLE_TABLE = "all"
+# Stored rows are shuffled only to keep a partition from scattering over more files than this.
+_FILES_PER_PARTITION = 64
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,9 @@ class KeyedTable:
     A partition holds one hash bucket of the keys within one ``period``, an expression over the keys such as their
     month. An upsert writes only the changed rows. Once the pending keys are too many to broadcast, or come in more than
     ``max_change_sets`` sets, they are merged into the partitions that they touch, and all others stay where they are.
-    Reading therefore never shuffles the stored rows. The buckets grow in number when a partition passes
-    ``partition_rows``. Repeating an upsert changes nothing, so a stopped job can simply run again.
+    Reading therefore never shuffles the stored rows, and writing only does so to gather scattered files. The buckets
+    grow in number when a partition passes ``partition_rows``. Repeating an upsert changes nothing, so a stopped job can
+    simply run again.
     """
 
     def __init__(
@@ -88,7 +91,10 @@ class KeyedTable:
         """The current rows. Given ``near``, partitions that can hold none of its keys are left out."""
         manifest = self._load()
         wanted = self._touched(manifest, near) if near is not None and manifest.buckets else manifest.partitions
-        stored = self._partitions(manifest, wanted)
+        return self._current(manifest, wanted)
+
+    def _current(self, manifest: _Manifest, names: Iterable[str]) -> DataFrame:
+        stored = self._partitions(manifest, names)
         if not manifest.changes:
             return stored
         changes = self._changes(manifest)
@@ -115,12 +121,25 @@ class KeyedTable:
         return {name for (name,) in rows.select(self._partition_of(manifest.buckets)).distinct().collect()}
 
     def _rewrite(self, manifest: _Manifest, names: set[str], path: str) -> _Manifest:
-        """Write the named partitions anew with all pending changes, in one shuffle."""
-        rows = stack([self._partitions(manifest, names), *([self._changes(manifest)] if manifest.changes else [])])
-        rows = rows.withColumn(_PARTITION, self._partition_of(manifest.buckets)).repartition(_PARTITION)
+        """Write the named partitions anew with all pending changes. No task has to take a whole partition.
+
+        The rows that stay are written by the tasks that read them, each of which adds a file to their partition.
+        """
+
+        def placed(rows: DataFrame, gather: bool) -> DataFrame:
+            rows = rows.withColumn(_PARTITION, self._partition_of(manifest.buckets))
+            return rows.hint("rebalance", _PARTITION) if gather else rows
+
+        stored = self._partitions(manifest, names)
         if manifest.changes:
-            newest = F.max("_version").over(Window.partitionBy(_PARTITION, *self._keys))
-            rows = rows.withColumn("_newest", newest).where("_version <=> _newest").drop("_version", "_newest")
+            # Only the last set of changes can have made the pending keys too many to broadcast.
+            *earlier, last = manifest.changes
+            latest = self._scan(manifest, [last])
+            staying, _ = split_by_keys(self._current(replace(manifest, changes=earlier), names), latest, self._keys)
+            scattered = len(stored.inputFiles()) > _FILES_PER_PARTITION * len(names)
+            rows = placed(staying, gather=scattered).unionByName(placed(latest, gather=True))
+        else:
+            rows = placed(stored, gather=stored.rdd.getNumPartitions() > _FILES_PER_PARTITION)
         rows.write.parquet(path, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         folders = [name for name in Folder(self._spark, path).names() if name.startswith(prefix)]
