@@ -120,8 +120,7 @@ def entity_custom_agg(
 
 def at_peak_delinquency(history: History) -> Column:
     """The measure on the statement with the highest d_39, the latest of them if there are several."""
-    peak = history.measure("d_39")
-    return F.max_by(history.value, F.when(peak.isNotNull(), F.struct(peak, history.place)))
+    return history.at_peak("d_39")
 
 
 def covariance_with_payment(history: History) -> Column:
