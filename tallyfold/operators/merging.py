@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import null_non_finite
-from tallyfold.operators.joins import join_evenly, join_lookup
+from tallyfold.operators.joins import join_evenly, join_lookup, split_by_keys
 from tallyfold.operators.ordering import newest_rows
 from tallyfold.operators.sampling import rows_of_entities
 from tallyfold.panel import STATEMENTS, Panel
@@ -26,7 +26,7 @@ def final_versions(lines: DataFrame, panel: Panel = STATEMENTS) -> DataFrame:
 def winning_lines(earlier: DataFrame, lines: DataFrame, panel: Panel = STATEMENTS) -> DataFrame:
     """For each entity and date in ``lines``, the line sent last, be it one of these or of the ``earlier`` ones."""
     keys = [panel.key, panel.time]
-    rivals = join_lookup(earlier, lines.select(*keys).distinct(), keys, "left_semi")
+    _, rivals = split_by_keys(earlier, lines, keys)
     return final_versions(lines.unionByName(rivals), panel)
 
 
@@ -48,5 +48,5 @@ def changed_histories(statements: DataFrame, lines: DataFrame, panel: Panel = ST
     """The whole histories of the entities in ``lines``, where a line replaces all statements of its date."""
     keys = [panel.key, panel.time]
     known = rows_of_entities(statements, lines, panel)
-    unchanged = join_lookup(known, lines.select(*keys).distinct(), keys, "left_anti")
+    unchanged, _ = split_by_keys(known, lines, keys)
     return unchanged.unionByName(final_versions(lines, panel).withColumnRenamed("line_id", panel.sequence))
