@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.blocks import SLOT, at_slot, map_matrix
 from tallyfold.functions.scalars import logistic
-from tallyfold.operators.boosting import VECTOR, BoostedTreesModel, vector_features
+from tallyfold.operators.boosting import VECTOR, BoostedTreesModel, filled_values, vector_features
 from tallyfold.operators.moments import column_moments
 from tallyfold.operators.narrowing import FLOAT_LIMIT
-from tallyfold.operators.trees import log_odds_without, read_trees, tested_features
+from tallyfold.operators.trees import log_odds_without, read_trees, renumbered, tested_features
 from tallyfold.operators.validation import FoldModels, mean_of, stages_of
 from tallyfold.panel import PREDICTION, STATEMENTS, Panel
 from tallyfold.session import concurrently, small_frame
@@ -50,7 +50,11 @@ def _changes_of(model: Transformer, rows: DataFrame, label: str) -> dict[str, tu
     stand_ins = {index: -FLOAT_LIMIT if mean is None else mean for index, mean in zip(used, means)}
 
     if trees:
-        log_odds = map_matrix(partial(log_odds_without, trees, stand_ins), vector_to_array(F.col(VECTOR)))
+        # Only the tested features go to Python. Trees without any split still need one column to count rows by.
+        places = {index: place for place, index in enumerate(used)}
+        tested = filled_values(inputs, [features[index] for index in used]) if used else F.array(F.lit(0.0))
+        trees = [renumbered(tree, places) for tree in trees]
+        log_odds = map_matrix(partial(log_odds_without, trees, dict(enumerate(stand_ins.values()))), tested)
         variants = inputs.select(label, F.posexplode_outer(log_odds).alias(SLOT, PREDICTION))
         variants = variants.withColumn(PREDICTION, logistic(F.col(PREDICTION)))
     else:

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.blocks import FEATURE_PREFIX, feature_names, to_columns
-from tallyfold.operators.boosting import BoostedTrees, TreeSettings, Vectorizer
+from tallyfold.operators.boosting import VECTOR, BoostedTrees, TreeSettings, Vectorizer
 from tallyfold.operators.columns import pick_columns
 from tallyfold.operators.features import SUMMARY_STATISTICS, group_feature, measure_features, summary_features
 from tallyfold.operators.importance import mean_importances, merge_selections, roll_up, top_features
@@ -18,7 +18,8 @@ from tallyfold.operators.metrics import rank_scores
 from tallyfold.operators.sampling import rows_of_entities, sample_entities, stratified_folds
 from tallyfold.operators.selection import GainSelector, lasso_coefficients, null_rates
 from tallyfold.operators.symmetric_trees import SymmetricEnsemble
-from tallyfold.operators.validation import cross_validate
+from tallyfold.operators.validation import FoldModels, cross_validate
+from tallyfold.panel import FOLD
 from tallyfold.plans.inputs import (
     KEY,
     LABEL,
@@ -104,8 +105,10 @@ def trained_loss_importance(
     history = fit_history_features(tables)
     customers = stratified_folds(trainable_customers(tables.raw(), tables.labels), folds, seed)
     rows = materialize(for_customers(history.transform(tables.prepared()), customers))
-    learner = Pipeline(stages=[Vectorizer(feature_names(rows)), BoostedTrees(settings, seed, cache_input=True)])
-    models = cross_validate(rows, learner, range(folds))
+    vectorizer = Vectorizer(feature_names(rows))
+    vectors = materialize(vectorizer.transform(rows).select(VECTOR, LABEL, FOLD))
+    fitted = cross_validate(vectors, BoostedTrees(settings, seed), range(folds))
+    models = FoldModels(fitted.folds, [PipelineModel([vectorizer, trees]) for trees in fitted.models])
     importances = loss_changes(models, rows)
     with Folder(spark, output_folder(spark, output_dir, "loss_importances")).publishing() as staging:
         save_model(spark, PipelineModel([history, models]), f"{staging.path}/model")
