@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import null_non_finite
-from tallyfold.operators.joins import join_evenly, join_lookup, split_by_keys
+from tallyfold.operators.joins import join_evenly, split_by_keys
 from tallyfold.operators.ordering import newest_rows
 from tallyfold.operators.sampling import rows_of_entities
 from tallyfold.panel import STATEMENTS, Panel
 
 
 def initial_store(statements: DataFrame, panel: Panel = STATEMENTS) -> DataFrame:
-    """The last delivered statement of each entity and date, with ``origin`` 'kept' and no ``line_id``."""
-    latest = newest_rows(statements, [panel.key, panel.time], panel.sequence).drop(panel.sequence)
+    """The last delivered statement of each entity and date, with ``origin`` 'kept' and no ``line_id``.
+
+    Only the statements that share their entity and date with another are shuffled.
+    """
+    keys = [panel.key, panel.time]
+    # Within a struct a null key equals itself.
+    whole_key = F.struct(*keys).alias("_dated")
+    repeated = statements.groupBy(*keys).count().where("count > 1").select(whole_key)
+    single, rivals = split_by_keys(statements.select("*", whole_key), repeated, ["_dated"])
+    latest = single.drop("_dated").unionByName(newest_rows(rivals.drop("_dated"), keys, panel.sequence))
+    latest = latest.drop(panel.sequence)
     return null_non_finite(latest).withColumns({"origin": F.lit("kept"), "line_id": F.lit(None).cast("bigint")})
 
 
@@ -37,7 +46,7 @@ def store_changes(store: DataFrame, lines: DataFrame, panel: Panel = STATEMENTS)
     """
     keys = [panel.key, panel.time]
     stored = store.select(*keys, F.col("origin").alias("_origin"), F.col("line_id").alias("_line_id"))
-    touched = join_lookup(stored, lines.select(*keys).distinct(), keys, "left_semi")
+    _, touched = split_by_keys(stored, lines, keys)
     compared = join_evenly(final_versions(lines, panel), touched, keys, "left")
     newer = compared.where(F.col("_line_id").isNull() | (F.col("line_id") > F.col("_line_id")))
     origin = F.when(F.col("_origin").isin("kept", "updated"), "updated").otherwise("inserted")
